@@ -10,8 +10,9 @@ import pytest
 from tests.compare import assert_same_rows, duckdb_rows
 from tiffin import jobs
 
-SQL_DIR = Path(jobs.__file__).parent / "plans" / "sql"
-NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+SQL_DIRS = [Path(jobs.__file__).parent / "plans" / "sql", Path(jobs.__file__).parent / "operators" / "sql"]
+SQL_FILES = {p.stem: p for d in SQL_DIRS for p in d.glob("*.sql")}
+NAMES = sorted(SQL_FILES)
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -19,6 +20,6 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 def test_matches_sql(spark, name, tables):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], tables)
     df = getattr(jobs, name)(spark, folder)
-    names, expected = duckdb_rows(folder, (SQL_DIR / f"{name}.sql").read_text())
+    names, expected = duckdb_rows(folder, SQL_FILES[name].read_text())
     assert df.columns == names
     assert_same_rows([tuple(r) for r in df.collect()], expected)

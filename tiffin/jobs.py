@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin import warehouse
 from tiffin.functions import rules
-from tiffin.operators.staging import master_rows
+from tiffin.operators import audits, loaders
+from tiffin.operators.staging import first_row_per_key, master_rows, master_rows_by_file_week
 from tiffin.plans import reports, views
+from tiffin.session import fresh_work_dir
+from tiffin.sources import extract
 from tiffin.sources.tables import Warehouse
 
 
@@ -291,3 +295,94 @@ def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.executive_summary(_order_rows(w), w.restaurant_dim, w.order_fact)
 
 
+
+
+# ---------------------------------------------------------------- extract intake and staging
+
+
+def extract_parse(spark: SparkSession, folder: str) -> DataFrame:
+    lines = Warehouse(spark, folder).extract_lines.select("file_name", "line_no", "line")
+    return extract.accepted_rows(extract.parse_lines(lines))
+
+
+def extract_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    lines = Warehouse(spark, folder).extract_lines.select("file_name", "line_no", "line")
+    return extract.rejected_lines(extract.parse_lines(lines))
+
+
+def staging_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return first_row_per_key(Warehouse(spark, folder).order_feed)
+
+
+# ---------------------------------------------------------------- loads
+
+
+def master_append(spark: SparkSession, folder: str) -> DataFrame:
+    staged = first_row_per_key(Warehouse(spark, folder).order_feed)
+    master, _ = loaders.first_loaded_rows(staged)
+    return master
+
+
+def customer_dim_load(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    inserted, _ = loaders.customer_dim_load(_master(w), w.customer_dim)
+    return w.customer_dim.unionByName(inserted)
+
+
+def restaurant_dim_load(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    inserted, _ = loaders.restaurant_dim_load(_master(w), w.restaurant_dim)
+    return w.restaurant_dim.unionByName(inserted)
+
+
+def order_fact_load(spark: SparkSession, folder: str, week: int = 6) -> DataFrame:
+    w = Warehouse(spark, folder)
+    inserted, _ = loaders.order_fact_load(_master(w), w.order_fact, week)
+    return w.order_fact.unionByName(inserted)
+
+
+def delivery_fact_load(spark: SparkSession, folder: str, week: int = 6) -> DataFrame:
+    w = Warehouse(spark, folder)
+    inserted, _ = loaders.delivery_fact_load(_master(w), w.delivery_fact, week)
+    return w.delivery_fact.unionByName(inserted)
+
+
+def weekly_load(spark: SparkSession, folder: str, weeks: tuple[int, ...] = (4, 5, 6, 7, 8)) -> DataFrame:
+    root = fresh_work_dir(spark, "weekly-load")
+    return warehouse.run_weekly_loads(spark, Warehouse(spark, folder), root, list(weeks))
+
+
+def late_week_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return loaders.rebuild_late_weeks(master_rows_by_file_week(w.order_feed), w.order_fact, w.delivery_fact)
+
+
+# ---------------------------------------------------------------- audits
+
+
+def key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return audits.key_audit(_master(w), w.order_fact, w.delivery_fact, w.customer_dim, w.restaurant_dim)
+
+
+def referential_audit(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return audits.referential_audit(w.order_fact, w.delivery_fact, w.customer_dim, w.restaurant_dim)
+
+
+def dimension_drift(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return audits.dimension_drift(_master(w), w.customer_dim, w.restaurant_dim)
+
+
+def extract_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.extract_quality_report(Warehouse(spark, folder).order_feed)
+
+
+def late_row_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_row_summary(master_rows_by_file_week(Warehouse(spark, folder).order_feed))
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return audits.revenue_reconciliation(_order_rows(w), _master(w))
