@@ -14,7 +14,7 @@ from tiffin import warehouse
 from tiffin.functions import rules
 from tiffin.operators import audits, loaders
 from tiffin.operators.staging import first_row_per_key, master_rows, master_rows_by_file_week
-from tiffin.plans import reports, views
+from tiffin.plans import estimates, insights, reports, views
 from tiffin.session import fresh_work_dir
 from tiffin.sources import extract
 from tiffin.sources.tables import Warehouse
@@ -386,3 +386,35 @@ def late_row_summary(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     return audits.revenue_reconciliation(_order_rows(w), _master(w))
+
+
+# ---------------------------------------------------------------- estimates and planning
+
+
+def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return estimates.approx_active_customers(w.restaurant_dim, w.order_fact)
+
+
+def approx_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return estimates.approx_cost_quantiles(w.restaurant_dim, w.order_fact)
+
+
+def approx_top_restaurants(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    return estimates.approx_top_restaurants(Warehouse(spark, folder).order_fact, k)
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return insights.customer_segments(_order_rows(w), w.customer_dim)
+
+
+def weekly_demand_forecast(spark: SparkSession, folder: str, horizon: int = 2) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return insights.weekly_demand_forecast(w.restaurant_dim, w.order_fact, horizon)
+
+
+def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return insights.cancellation_risk_model(_order_rows(w), w.restaurant_dim)
