@@ -418,3 +418,11 @@ def weekly_demand_forecast(spark: SparkSession, folder: str, horizon: int = 2) -
 def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     return insights.cancellation_risk_model(_order_rows(w), w.restaurant_dim)
+
+
+def restaurant_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.restaurant_name_history(_master(Warehouse(spark, folder)))
+
+
+def courier_weekly_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.courier_weekly_cancellations(_order_rows(Warehouse(spark, folder)))

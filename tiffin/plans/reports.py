@@ -577,3 +577,52 @@ def executive_summary(order_rows: DataFrame, restaurant_dim: DataFrame, order_fa
         "avg_delivery_rating",
         top.select("week_number").scalar().alias("top_week"),
     )
+
+
+# ---------------------------------------------------------------- follow-ups
+
+
+def restaurant_name_history(master: DataFrame) -> DataFrame:
+    """Every name each restaurant id carried in master, with its first and last week.
+
+    The restaurant dimension keeps the first name it saw, so renames show only
+    here: ``names_for_id`` above 1 marks a renamed restaurant.  Names are
+    compared exactly.
+    """
+    per_name = master.groupBy("restaurant_id", "restaurant_name").agg(
+        F.min("week_number").alias("first_week"),
+        F.max("week_number").alias("last_week"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+    names = F.count(F.lit(1)).over(Window.partitionBy("restaurant_id"))
+    return per_name.withColumn("names_for_id", names)
+
+
+def courier_weekly_cancellations(order_rows: DataFrame) -> DataFrame:
+    """Per courier and week: deliveries, cancelled, late and on-time rows, with rates.
+
+    Tells overload (many deliveries) apart from courier quality (many late or
+    cancelled ones).  Rows without a courier are left out.
+    """
+    status = F.col("delivery_status")
+    cells = (
+        order_rows.where(F.col("delivery_emp_id").isNotNull())
+        .groupBy("delivery_emp_id", "week_number")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count_if(status == 4).alias("cancelled"),
+            F.count_if(status == 2).alias("late"),
+            F.count_if(status == 1).alias("on_time"),
+        )
+    )
+    return cells.select(
+        "delivery_emp_id",
+        "week_number",
+        "deliveries",
+        "cancelled",
+        "late",
+        "on_time",
+        ratio("cancelled", "deliveries", 4).alias("cancel_rate"),
+        ratio("late", "deliveries", 4).alias("late_rate"),
+    )
