@@ -9,8 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and coalesces
-# or splits skewed shuffle partitions at run time, and UTC keeps timestamps
-# stable between machines.
+# or splits skewed shuffle partitions at run time, UTC keeps timestamps stable
+# between machines, and dynamic partition overwrite replaces only the weeks
+# a write touches.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -19,6 +20,11 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (exact de-duplication of master rows grows with master)
+    # lives in RocksDB on local disk rather than on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
