@@ -131,3 +131,33 @@ def with_net_revenue(order_rows: DataFrame) -> DataFrame:
     return order_rows.withColumn(
         "net_revenue", net_revenue(F.col("order_cost"), F.col("discount"), F.col("delivery_status"))
     )
+
+
+def register_sql(spark, folder: str) -> list[str]:
+    """Register the stored tables, master and the five views for SQL, with the rule functions.
+
+    After this, reports can be written in ``spark.sql`` against ``order_fact``,
+    ``delivery_fact``, ``customer_dim``, ``restaurant_dim``, ``order_feed``,
+    ``extract_lines``, ``master``, ``customer_orders``, ``restaurant_orders``,
+    ``order_deliveries``, ``restaurant_deliveries`` and ``city_orders``, using
+    ``net_revenue``, ``status_label`` and ``cost_band``.  Returns the names
+    registered.  Views are lazy: nothing is read until a query runs.
+    """
+    from tiffin.functions.rules import register_sql_functions
+    from tiffin.operators.staging import master_rows
+    from tiffin.sources.tables import Warehouse
+
+    w = Warehouse(spark, folder)
+    named = {
+        name: w.table(name)
+        for name in ("order_feed", "extract_lines", "customer_dim", "restaurant_dim", "order_fact", "delivery_fact")
+    }
+    named["master"] = master_rows(named["order_feed"])
+    named["customer_orders"] = customer_orders(named["customer_dim"], named["order_fact"])
+    named["restaurant_orders"] = restaurant_orders(named["restaurant_dim"], named["order_fact"])
+    named["order_deliveries"] = order_deliveries(named["order_fact"], named["delivery_fact"])
+    named["restaurant_deliveries"] = restaurant_deliveries(named["restaurant_dim"], named["delivery_fact"])
+    named["city_orders"] = city_orders(named["order_fact"], named["restaurant_dim"])
+    publish(spark, named)
+    register_sql_functions(spark)
+    return sorted(named)
