@@ -4,15 +4,14 @@ A file may repeat a staging key (order, restaurant, delivery, customer); the
 loader keeps the first row of each key in file order.  Master is every staged
 row of every file, one copy of each distinct 22-column row.
 
-Both steps run on a single shuffle: rows are clustered by the staging key,
-which also clusters every distinct 22-column tuple (the key is part of it),
-so the distinct reuses the window's partitioning.  The key includes the order
-id, so a hot restaurant or courier does not skew the partitions.
+Both steps are aggregations, combined map-side before their shuffles, so
+repeated lines and copies shrink before they move and no single key or copy
+group can pile up in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.schemas import EXTRACT_NAMES, STAGING_KEY
@@ -44,12 +43,16 @@ def first_row_per_key(feed: DataFrame, file_col: str = "source_file", row_col: s
 
     Rows of different files never compete, and exact copies (same file and row
     number) collapse to one.  All columns are kept unchanged.
+
+    The first row is the minimum of a struct that leads with the row number,
+    an aggregate rather than a window: it is combined map-side before the
+    shuffle, so a key or a group of copies holding a large share of the rows
+    reduces to one row per task instead of landing whole in one partition.
     """
-    w = Window.partitionBy(*STAGING_KEY).orderBy(file_col, row_col)
-    prev_file = F.lag(file_col).over(w)
-    # Copies of a first row follow it in the same file, so they are dropped too.
-    first_in_file = prev_file.isNull() | (prev_file != F.col(file_col))
-    return feed.withColumn("_first", first_in_file).where("_first").drop("_first")
+    group = [file_col, *STAGING_KEY]
+    rest = [c for c in feed.columns if c not in group and c != row_col]
+    first = feed.groupBy(*group).agg(F.min(F.struct(row_col, *rest)).alias("_first"))
+    return first.select(*[F.col(c) if c in group else F.col(f"_first.{c}").alias(c) for c in feed.columns])
 
 
 def master_rows(feed: DataFrame, file_col: str = "source_file", row_col: str = "file_row") -> DataFrame:
