@@ -20,7 +20,6 @@ from tiffin.operators.staging import file_week
 from tiffin.schemas import (
     CUSTOMER_COLUMNS,
     DELIVERY_FACT_COLUMNS,
-    EXTRACT_NAMES,
     FEED_SCHEMA,
     ORDER_FACT_COLUMNS,
     RESTAURANT_COLUMNS,
@@ -228,7 +227,3 @@ def revenue_reconciliation(order_rows: DataFrame, master: DataFrame) -> DataFram
         ),
     )
 
-
-def staged_files(feed: DataFrame) -> DataFrame:
-    """The 22 extract columns of a feed (provenance dropped)."""
-    return feed.select(*EXTRACT_NAMES)
