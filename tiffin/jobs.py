@@ -501,3 +501,8 @@ def restaurant_name_history(spark: SparkSession, folder: str) -> DataFrame:
 def courier_weekly_cancellations(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries, cancelled, late and on-time rows per courier and week, with rates."""
     return reports.courier_weekly_cancellations(_order_rows(Warehouse(spark, folder)))
+
+
+def customer_weekly_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per week and how many did not order again in the next week present."""
+    return reports.customer_weekly_churn(_customer_orders(Warehouse(spark, folder)))

@@ -626,3 +626,31 @@ def courier_weekly_cancellations(order_rows: DataFrame) -> DataFrame:
         ratio("cancelled", "deliveries", 4).alias("cancel_rate"),
         ratio("late", "deliveries", 4).alias("late_rate"),
     )
+
+
+def customer_weekly_churn(customer_orders: DataFrame) -> DataFrame:
+    """Per week: customers who ordered, how many did not order in the next week present, and the share.
+
+    The next week is the next higher week number in the data.  The last week
+    has no next week, so its churn is null.  Customer-weeks are made distinct
+    once; whether a customer came back is one join of that table with itself
+    shifted by one week, on (customer, week), with no window over a customer's
+    history.
+    """
+    active = customer_orders.where(F.col("week_number").isNotNull()).select("customer_id", "week_number").distinct()
+    weeks = active.select("week_number").distinct()
+    next_week = weeks.withColumn("next_week", F.lead("week_number").over(Window.orderBy("week_number")))
+    with_next = active.join(next_week, "week_number")
+    returned = active.select("customer_id", F.col("week_number").alias("next_week"), F.lit(True).alias("_back"))
+    flagged = with_next.join(returned, ["customer_id", "next_week"], "left")
+    per_week = flagged.groupBy("week_number", "next_week").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("_back").isNull()).alias("_gone"),
+    )
+    churned = F.when(F.col("next_week").isNotNull(), F.col("_gone"))
+    return per_week.select(
+        "week_number",
+        "customers",
+        churned.alias("churned"),
+        ratio(churned, F.col("customers"), 4).alias("churn_share"),
+    )
