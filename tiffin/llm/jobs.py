@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import decontamination, language_id, mixing, quality, topk_search, toxicity
+from tiffin.llm import decontamination, language_id, line_dedup, mixing, quality, shingle_join, topk_search, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +42,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 best matches among all embeddings for each one whose id is divisible by 50."""
     return topk_search.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document by shared 3-word shingles at a similarity of 0.9."""
+    groups = shingle_join.near_duplicates(spark, _table(spark, folder, "documents"), width=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines of 5 words or more that repeat earlier ones at a similarity of 0.8."""
+    return line_dedup.without_repeated_lines(spark, _table(spark, folder, "documents"))

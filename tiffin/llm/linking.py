@@ -47,19 +47,22 @@ def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         before = state
 
 
-def paired_blocks(members: DataFrame, size: int) -> DataFrame:
-    """Deal the members of each component into blocks and repeat them for every pair of blocks.
+def comparison_tasks(members: DataFrame, size: int) -> DataFrame:
+    """Deal the members of each component (component, node, weight) to tasks that compare them.
 
-    Adds ``left`` and ``right``; all rows of a (component, left, right) group are to be compared.  Components of
-    up to ``size`` members form one group; a larger one is spread over many tasks, none of which
-    holds more than about twice ``size`` rows.
+    Adds ``left``, ``right`` and ``task``.  All rows of a (component, left, right) group are to be compared,
+    and a task holds whole groups.  A component whose weights add up to ``size`` or less is one group, and small
+    ones share tasks; a heavier component is cut into blocks, one group for every pair of blocks, so
+    it spreads over many tasks and none holds more than a few times ``size``.
     """
-    counts = members.groupBy("component").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+    counts = members.groupBy("component").agg(F.ceil(F.sum("weight") / size).cast("int").alias("blocks"))
+    n_tasks = members.agg(F.ceil(F.sum("weight") / size)).first()[0] or 1
     dealt = members.join(counts, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    alone = F.pmod(F.xxhash64("component"), F.lit(n_tasks))
     return (
-        dealt.withColumn("other", F.explode(others))
+        dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("left", F.least("own", "other"))
         .withColumn("right", F.greatest("own", "other"))
+        .withColumn("task", F.when(F.col("blocks") == 1, alone).otherwise(F.xxhash64("component", "left", "right")))
         .drop("own", "other", "blocks")
     )
