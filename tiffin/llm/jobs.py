@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import decontamination, language_id, line_dedup, mixing, quality, shingle_join, topk_search, toxicity
+from tiffin.llm import decontamination, language_id, line_dedup, mixing, quality, shingle_join, substring_dedup, topk_search, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines of 5 words or more that repeat earlier ones at a similarity of 0.8."""
     return line_dedup.without_repeated_lines(spark, _table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that strings of 100 bytes repeat from earlier text."""
+    return substring_dedup.removal_report(spark, _table(spark, folder, "documents"), length=100)
