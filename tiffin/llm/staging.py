@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.session import checkpoint_root
 
-BROADCAST_ROWS = 200_000
+BROADCAST_ENTRIES = 2_000_000
 
 
 def saved(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -19,6 +19,11 @@ def saved(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_or_shuffled(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Ask for a broadcast of a saved narrow table if it has few rows; otherwise leave a shuffle join."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+def small_or_shuffled(df: DataFrame, entries: Column | int = 10, limit: int = BROADCAST_ENTRIES) -> DataFrame:
+    """Ask for a broadcast of a saved table if it is small; otherwise leave a shuffle join.
+
+    ``entries`` says how many values of a few bytes a row holds, such as the length of its array; a
+    broadcast holds at most ``limit`` of them.
+    """
+    weight = F.lit(entries) if isinstance(entries, int) else entries
+    return F.broadcast(df) if (df.agg(F.sum(weight + 2)).first()[0] or 0) <= limit else df

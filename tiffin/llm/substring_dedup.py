@@ -146,7 +146,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int) -> DataFra
     for step in (8, 1):
         open_phrases = judged.where("NOT repeats").groupBy(F.col("row_key").alias("of_row"))
         wanted = saved(spark, open_phrases.agg(F.collect_list(F.struct("first", "last", "anchor")).alias("wanted")))
-        texts = docs.join(small_or_shuffled(wanted), F.col("row_key") == F.col("of_row"))
+        texts = docs.join(small_or_shuffled(wanted, F.size("wanted")), F.col("row_key") == F.col("of_row"))
         runs = texts.select("doc_id", "row_key", "text", "wanted").mapInArrow(
             lambda batches, step=step: _runs(batches, length, step), PLACES
         )
