@@ -72,8 +72,11 @@ def _places(batch: pa.RecordBatch, parts: list[tuple[np.ndarray, ...]]) -> pa.Re
     row_key = batch.column("row_key").to_numpy(zero_copy_only=False)[row]
     group, content = group.astype(np.uint64), content.astype(np.uint64)
     order = np.lexsort([first, doc_id, content])
+    new = np.ones(len(row), dtype=bool)
+    new[1:] = content[order[1:]] != content[order[:-1]]
+    earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(row)), 0))]
     repeats = np.zeros(len(row), dtype=bool)
-    repeats[order[1:]] = content[order[1:]] == content[order[:-1]]
+    repeats[order] = (doc_id[order] != doc_id[earliest]) | (first[order] != first[earliest])
     alone = hashing.mix(row_key.astype(np.int64).view(np.uint64) + first.astype(np.uint64))
     group = np.where(repeats, alone, group)
     arrays = [group.view(np.int64), content.view(np.int64), doc_id, row_key]

@@ -63,11 +63,11 @@ def pattern_votes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def mine_entries(entries: list[np.ndarray], toxic: np.ndarray, limit: int) -> np.ndarray:
     """Hashes of the entries that lean most towards toxic texts, strongest first.
 
-    Near copies share most words, so texts with the same smallest hash count once: the
-    chance words of a much-copied toxic text don't enter a lexicon.
+    Near copies share most words, so texts with the same smallest and largest hash count once:
+    the chance words of a much-copied toxic text don't enter a lexicon.
     """
-    smallest = np.array([e.min() if len(e) else 0 for e in entries], dtype=np.uint64)
-    group = np.unique(np.column_stack([smallest, toxic]), axis=0, return_inverse=True)[1].ravel()
+    ends = np.array([(e.min(), e.max()) if len(e) else (0, 0) for e in entries], dtype=np.uint64)
+    group = np.unique(np.column_stack([ends, toxic]), axis=0, return_inverse=True)[1].ravel()
     n_toxic, n_clean = (max(1, len(np.unique(group[kind]))) for kind in (toxic, ~toxic))
     values, which = np.unique(np.concatenate(entries), return_inverse=True)
     doc = np.repeat(np.arange(len(entries)), [len(e) for e in entries])
@@ -78,7 +78,7 @@ def mine_entries(entries: list[np.ndarray], toxic: np.ndarray, limit: int) -> np
 
     in_toxic, in_clean = groups_with(toxic), groups_with(~toxic)
     odds = np.log((in_toxic + 0.5) / (n_toxic + 1)) - np.log((in_clean + 0.5) / (n_clean + 1))
-    leaning = np.flatnonzero((in_toxic >= max(3, 0.005 * n_toxic)) & (odds > 2.5))
+    leaning = np.flatnonzero((in_toxic >= max(3, 0.005 * n_toxic)) & (odds > 2))
     return values[leaning[np.argsort(-(odds * in_toxic)[leaning], kind="stable")][:limit]]
 
 
