@@ -68,7 +68,7 @@ def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
     Sets meet in the size class of the smaller one, which fixes by how many shingles they may differ.
     A group without shingles gives no key: where a set has so many of them that the shared groups
-    might all be empty, its keys for one group more are added, until that cannot be.
+    might all be empty, its keys for a twelfth more groups are added, until that cannot be.
     """
     n = len(shingles)
     starts = size_classes(1 << max(n, 1).bit_length())
@@ -77,7 +77,7 @@ def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     keys = []
     for size_class in range(low, high + 1):
         differing = int(starts[size_class + 1] - 1) * (100 - percent) // percent
-        groups = differing + 1
+        groups = differing + 1 + differing // 12
         while differing:
             cuts = np.concatenate([[0], np.searchsorted(shingles, group_bounds(groups)), [n]])
             filled = np.flatnonzero(cuts[1:] > cuts[:-1])
@@ -85,7 +85,7 @@ def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             keys.append(hashing.mix(sums[cuts[filled + 1]] - sums[cuts[filled]] + hashing.mix(salt)))
             if len(filled) > differing:
                 break
-            groups += 1
+            groups += 1 + groups // 12
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
@@ -151,13 +151,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        slices = (b.slice(start, len(at) - 1) for b in batches for start, _, at in hashing.text_slices(b.column("text")))
+        for batch in slices:
             sizes, nodes, keys, links, seen, first_with = [], [], [], [], {None}, {}
             for shingles in shingle_sets(batch.column("text"), width):
                 node = set_id(shingles) if len(shingles) else None
                 own = []
                 linked = set()
-                # A key seen before in this batch becomes a link, so a frequent key leaves few rows.
+                # A key seen before in this slice becomes a link, so a frequent key leaves few rows.
                 if node not in seen:
                     seen.add(node)
                     for key in group_keys(shingles, percent).view(np.int64).tolist():
