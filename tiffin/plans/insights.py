@@ -14,6 +14,9 @@ from tiffin.functions.exact import ratio
 from tiffin.functions.names import canonical_spelling, merge_spellings
 from tiffin.functions.rules import is_cancelled, net_revenue
 
+# Features that city and restaurant names are hashed into.
+HASHED_PLACES = 4096
+
 
 def customer_segments(order_rows: DataFrame, customer_dim: DataFrame) -> DataFrame:
     """Segment known customers by order frequency, spend, cancellations and ratings.
@@ -131,32 +134,30 @@ def cancellation_features(order_rows: DataFrame, restaurant_dim: DataFrame) -> D
 def cancellation_risk_model(order_rows: DataFrame, restaurant_dim: DataFrame, seed: int = 7) -> DataFrame:
     """Fit a logistic regression of cancellation and score every order row.
 
-    Rows are split 80/20 at random (fixed seed) into training and held-out
-    rows; every row is scored.  Output: order_id, delivery_id, split, label
+    Orders are split 80/20 by the hash of their id and the seed, so all deliveries of an
+    order are either trained on or held out; every row is scored.  Cities and restaurants are hashed
+    into a fixed number of features, so neither their labels nor the model grow with the data.  Output: order_id, delivery_id, split, label
     (1.0 for a cancelled delivery) and the predicted cancellation probability.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
     data = cancellation_features(order_rows, restaurant_dim)
-    train, test = data.randomSplit([0.8, 0.2], seed=seed)
+    held_out = F.pmod(F.xxhash64(F.lit(seed), "order_id"), F.lit(5)) == 0
+    data = data.withColumn("split", F.when(held_out, "test").otherwise("train"))
     stages = [
-        StringIndexer(inputCols=["city", "restaurant"], outputCols=["_city_ix", "_rest_ix"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_city_ix", "_rest_ix"], outputCols=["_city_vec", "_rest_vec"], handleInvalid="keep"),
+        FeatureHasher(inputCols=["city", "restaurant"], outputCol="_places", numFeatures=HASHED_PLACES),
         VectorAssembler(
-            inputCols=["_city_vec", "_rest_vec", "cost", "discount_amount", "courier_load", "rating"],
+            inputCols=["_places", "cost", "discount_amount", "courier_load", "rating"],
             outputCol="_raw",
         ),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=False),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(
-        train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
-    )
-    return scored.select(
+    model = Pipeline(stages=stages).fit(data.where("split = 'train'"))
+    return model.transform(data).select(
         "order_id",
         "delivery_id",
         "split",
