@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import decontamination, language_id, line_dedup, mixing, quality, shingle_join, substring_dedup, topk_search, toxicity
+from tiffin.llm import decontamination, language_id, line_dedup, lm_scoring, mixing, quality, shingle_join, substring_dedup, topk_search, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document that strings of 100 bytes repeat from earlier text."""
     return substring_dedup.removal_report(spark, _table(spark, folder, "documents"), length=100)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under the attention model and under word frequencies."""
+    return lm_scoring.probability_report(spark, _table(spark, folder, "documents"))
