@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from tiffin.llm import hashing
 from tiffin.llm.linking import comparison_tasks, components, key_edges
@@ -26,7 +25,6 @@ from tiffin.llm.staging import saved
 DIMENSIONS = 64
 FANOUT = 16
 TASK_SHINGLES = 1_000_000
-LONGS = ArrayType(LongType())
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -51,10 +49,10 @@ def set_id(shingles: np.ndarray) -> int:
 
 @cache
 def size_classes(limit: int) -> np.ndarray:
-    """First sizes of the classes, each about a quarter wider than the last, up to beyond ``limit``."""
+    """First sizes of the classes, each about half as wide again as the last, up to beyond ``limit``."""
     starts = [1]
     while starts[-1] <= limit:
-        starts.append(max(starts[-1] + 1, starts[-1] * 5 // 4))
+        starts.append(max(starts[-1] + 1, starts[-1] * 3 // 2))
     return np.array(starts)
 
 
@@ -89,6 +87,24 @@ def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def condensed_keys(keys: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """(key, node) rows that connect the same nodes with fewer rows per key.
+
+    Only the first node of a key keeps it.  Each other node is tied to that one by a key of their own, once for all the
+    keys they share, so a group of near copies leaves few rows under each of its many keys.
+    """
+    key = np.concatenate(list(keys.values()))
+    node = np.repeat(np.array(list(keys), dtype=np.int64).view(np.uint64), [len(k) for k in keys.values()])
+    order = np.argsort(key, kind="stable")
+    key, node = key[order], node[order]
+    new = np.ones(len(key), dtype=bool)
+    new[1:] = key[1:] != key[:-1]
+    first = node[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
+    ties = np.unique(np.column_stack([first, node])[first != node], axis=0)
+    tie_keys = hashing.mix(hashing.mix(ties[:, 0].copy()) + ties[:, 1])
+    return np.concatenate([key[new], np.repeat(tie_keys, 2)]), np.concatenate([node[new], ties.ravel()])
+
+
 class CountTree:
     """A packed R-tree over points of counts per group.
 
@@ -151,39 +167,28 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (b.slice(start, len(at) - 1) for b in batches for start, _, at in hashing.text_slices(b.column("text")))
-        for batch in slices:
-            sizes, nodes, keys, links, seen, first_with = [], [], [], [], {None}, {}
-            for shingles in shingle_sets(batch.column("text"), width):
-                node = set_id(shingles) if len(shingles) else None
-                own = []
-                linked = set()
-                # A key seen before in this slice becomes a link, so a frequent key leaves few rows.
-                if node not in seen:
-                    seen.add(node)
-                    for key in group_keys(shingles, percent).view(np.int64).tolist():
-                        first = first_with.setdefault(key, node)
-                        if first == node:
-                            own.append(key)
-                        else:
-                            linked.add(first)
-                sizes.append(len(shingles))
-                nodes.append(node)
-                keys.append(own)
-                links.append(list(linked))
-            lists = pa.list_(pa.int64())
+        for batch in batches:
+            sets = [(len(s), set_id(s) if len(s) else None) for s in shingle_sets(batch.column("text"), width)]
+            sizes, nodes = zip(*sets) if sets else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
-                + [pa.array(keys, lists), pa.array(links, lists)],
-                names=["doc_id", "row_key", "n_shingles", "node", "keys", "links"],
+                [batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
+                names=["doc_id", "row_key", "n_shingles", "node"],
             )
 
+    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (b.column("text") for b in batches)
+        for part in (t.slice(start, len(at) - 1) for t in texts for start, _, at in hashing.text_slices(t)):
+            keys = {set_id(s): group_keys(s, percent) for s in shingle_sets(part, width) if len(s)}
+            if keys:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c.view(np.int64)) for c in condensed_keys(keys)], names=["key", "node"]
+                )
+
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     schema = docs.select("doc_id", "row_key").schema.add("n_shingles", "long").add("node", "long")
-    rows = saved(spark, docs.mapInArrow(sketch, schema.add("keys", LONGS).add("links", LONGS)))
-    shared = key_edges(rows.select(F.explode("keys").alias("key"), "node"))
-    direct = rows.select(F.col("node").alias("u"), F.explode("links").alias("v"))
-    candidates = components(spark, shared.union(direct))
+    rows = saved(spark, docs.mapInArrow(sketch, schema))
+    # The keys are many and used once, so they go straight to the shuffle.
+    candidates = components(spark, key_edges(docs.select("text").mapInArrow(keys_of, "key long, node long")))
 
     chosen = rows.groupBy("node").agg(F.min("row_key").alias("row_key")).join(candidates, "node")
 
