@@ -190,39 +190,25 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     # The keys are many and used once, so they go straight to the shuffle.
     candidates = components(spark, key_edges(docs.select("text").mapInArrow(keys_of, "key long, node long")))
 
-    chosen = rows.groupBy("node").agg(F.min("row_key").alias("row_key")).join(candidates, "node")
-
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), width)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("component"), batch.column("node"), pa.array([len(s) for s in sets], pa.int64())]
-                + [pa.array(sets, pa.list_(pa.int64()))],
-                names=["component", "node", "weight", "shingles"],
-            )
-
-    members = saved(
-        spark,
-        docs.select("row_key", "text")
-        .join(chosen, "row_key")
-        .select("component", "node", "text")
-        .mapInArrow(sets_of, "component long, node long, weight long, shingles array<long>"),
-    )
+    # One text stands for each distinct set; it travels to its task as text, which is smaller than its shingles.
+    chosen = rows.groupBy("node").agg(F.min("row_key").alias("row_key"), F.max("n_shingles").alias("weight"))
+    members = saved(spark, chosen.join(candidates, "node"))
+    tasks = comparison_tasks(members, TASK_SHINGLES).drop("weight")
+    texts = docs.select("row_key", "text").join(tasks, "row_key").drop("row_key")
 
     def verify(table: pa.Table) -> pa.Table:
         found = []
         table = table.sort_by([("component", "ascending"), ("left", "ascending"), ("right", "ascending"), ("node", "ascending")])
         group = np.column_stack([table.column(c).to_numpy() for c in ("component", "left", "right")])
         cuts = np.flatnonzero(np.concatenate([[True], (group[1:] != group[:-1]).any(axis=1), [True]]))
-        nodes, lists = table.column("node").to_numpy(), table.column("shingles").combine_chunks()
-        values, offsets = lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy()
+        nodes, shingles = table.column("node").to_numpy(), shingle_sets(table.column("text"), width)
         for a, b in zip(cuts[:-1], cuts[1:]):
-            sets = [values[offsets[i] : offsets[i + 1]] for i in range(a, b)]
+            sets = [next(shingles) for _ in range(a, b)]
             found += [(nodes[a + i], nodes[a + j]) for i, j in linked_pairs(sets, percent)]
         u, v = zip(*found) if found else ((), ())
         return pa.table([pa.array(u, pa.int64()), pa.array(v, pa.int64())], names=["u", "v"])
 
-    links = comparison_tasks(members, TASK_SHINGLES).groupBy("task").applyInArrow(verify, "u long, v long")
+    links = texts.groupBy("task").applyInArrow(verify, "u long, v long")
     groups = components(spark, links)
     by_set = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
     of_set = by_set.join(groups, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
