@@ -17,6 +17,23 @@ def key_edges(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("node").alias("u"), F.first("node").over(by_node).alias("v")).where("u > v").distinct()
 
 
+def key_stars(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Groups of nodes (component, node) in which any two nodes with a key in common meet.
+
+    ``rows`` holds (key, node, follows).  A row that follows says that ``node`` has keys which only the node named by its ``key``
+    states.  Nodes meet around the first node of each of their keys.  These groups overlap but don't chain: two nodes
+    without a common key meet only if both share one with the same third or follow it.
+    """
+    by_node = Window.partitionBy("follows", "key").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    centre = F.when(F.col("follows"), F.col("key")).otherwise(F.first("node").over(by_node))
+    edges = saved(spark, rows.select("follows", "node", centre.alias("component")).where("node != component").distinct())
+    direct = edges.where("not follows").select("component", "node")
+    behind = edges.where("follows").select(F.col("component").alias("leader"), "node")
+    led = direct.withColumnRenamed("node", "leader").union(behind.select("leader", "leader").distinct())
+    around = direct.union(behind.join(led, "leader").select("component", "node"))
+    return around.union(around.select("component", "component")).distinct()
+
+
 def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Smallest node reachable from each node that has an edge: (node, component).
 

@@ -4,13 +4,13 @@ Shingles are hashed into groups of equal hash ranges.  Two sets that reach the t
 few shingles that, with one group more than that, some group is the same in both; such groups
 bring possible partners together.  Among those, the number of shingles per group is a point,
 and an R-tree over the points finds partners: an overlap is at most the sum of the smaller
-coordinates, and a box of points has an upper bound in the same way.  Pairs that survive the
-bound are verified on the whole sets, unless they are connected already.
+coordinates, and a box of points has an upper bound in the same way.  Only texts with a partner within
+the bound travel further, to be verified on the whole sets unless they are connected already.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm import hashing
-from tiffin.llm.linking import comparison_tasks, components, key_edges
+from tiffin.llm.linking import comparison_tasks, components, key_stars
 from tiffin.llm.staging import saved
 
-DIMENSIONS = 64
+LEAST_GROUPS = 16
+SHINGLES_PER_GROUP = 4
 FANOUT = 16
+# Shingles of the sets that one task compares by their counts, and by their texts.
+TASK_COUNTED = 4_000_000
 TASK_SHINGLES = 1_000_000
 
 
@@ -87,22 +90,28 @@ def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def condensed_keys(keys: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """(key, node) rows that connect the same nodes with fewer rows per key.
+def condensed_keys(keys: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, node, follows) rows that say which nodes have which keys, with one row per key.
 
-    Only the first node of a key keeps it.  Each other node is tied to that one by a key of their own, once for all the
-    keys they share, so a group of near copies leaves few rows under each of its many keys.
+    Only the first node of a key keeps it.  Each other node follows that one, stated once for all the keys
+    they share, so a group of near copies leaves few rows under each of its many keys.
     """
     key = np.concatenate(list(keys.values()))
-    node = np.repeat(np.array(list(keys), dtype=np.int64).view(np.uint64), [len(k) for k in keys.values()])
+    node = np.repeat(np.array(list(keys), dtype=np.int64), [len(k) for k in keys.values()])
     order = np.argsort(key, kind="stable")
-    key, node = key[order], node[order]
+    key, node = key[order].view(np.int64), node[order]
     new = np.ones(len(key), dtype=bool)
     new[1:] = key[1:] != key[:-1]
     first = node[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
     ties = np.unique(np.column_stack([first, node])[first != node], axis=0)
-    tie_keys = hashing.mix(hashing.mix(ties[:, 0].copy()) + ties[:, 1])
-    return np.concatenate([key[new], np.repeat(tie_keys, 2)]), np.concatenate([node[new], ties.ravel()])
+    follows = np.arange(new.sum() + len(ties)) >= new.sum()
+    return np.concatenate([key[new], ties[:, 0]]), np.concatenate([node[new], ties[:, 1]]), follows
+
+
+def group_counts(shingles: np.ndarray) -> np.ndarray:
+    """Number of shingles per group of equal hash ranges; the number of groups is a power of two near a share of them."""
+    bits = max(LEAST_GROUPS, len(shingles) // SHINGLES_PER_GROUP).bit_length() - 1
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.int32)
 
 
 class CountTree:
@@ -141,20 +150,30 @@ class CountTree:
         return self.order[nodes]
 
 
-def linked_pairs(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs that reach the threshold, enough of them to connect all that any such pairs connect."""
-    sizes = np.array([len(s) for s in sets])
-    counts = np.stack([np.bincount((s >> np.uint64(58)).astype(int), minlength=DIMENSIONS) for s in sets]).astype(np.int32)
-    tree = CountTree(counts, sizes)
-    group = np.arange(len(sets))
-    for i, own in enumerate(sets):
-        others = tree.partners(counts[i], sizes[i], percent)
-        for j in others[others < i]:
-            if group[j] != group[i]:
-                overlap = len(np.intersect1d(own, sets[j], assume_unique=True))
-                if 100 * overlap >= percent * (sizes[i] + sizes[j] - overlap):
-                    group[group == group[i]] = group[j]
-                    yield i, int(j)
+def linked_pairs(counts: list[np.ndarray], percent: int, sets: list[np.ndarray] | None = None) -> Iterator[tuple[int, int]]:
+    """Pairs that may reach the threshold by their group counts or, given the sets, that do reach it.
+
+    There are as many as connect all that any such pairs connect.  Sets of about one size have equally many groups, or
+    a few times as many, which are then added up until they match.
+    """
+    sizes, widths = np.array([c.sum() for c in counts]), np.array([len(c) for c in counts])
+    reach = 1 << (-(-100 // percent) - 1).bit_length()
+    group = np.arange(len(counts))
+    for width in np.unique(widths):
+        rows = np.flatnonzero((widths >= width) & (widths <= width * reach))
+        points = np.stack([counts[r].reshape(width, -1).sum(axis=1, dtype=np.int32) for r in rows])
+        tree = CountTree(points, sizes[rows])
+        for i, own in enumerate(rows):
+            others = rows[tree.partners(points[i], sizes[own], percent)]
+            for other in others[(others < own) & (group[others] != group[own])]:
+                if group[other] == group[own]:
+                    continue
+                if sets is not None:
+                    overlap = len(np.intersect1d(sets[own], sets[other], assume_unique=True))
+                    if 100 * overlap < percent * (sizes[own] + sizes[other] - overlap):
+                        continue
+                group[group == group[own]] = group[other]
+                yield int(own), int(other)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -168,11 +187,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), set_id(s) if len(s) else None) for s in shingle_sets(batch.column("text"), width)]
-            sizes, nodes = zip(*sets) if sets else ((), ())
+            sets = [
+                (len(s), set_id(s), group_counts(s).astype(np.uint16).tobytes()) if len(s) else (0, None, None)
+                for s in shingle_sets(batch.column("text"), width)
+            ]
+            sizes, nodes, counts = zip(*sets) if sets else ((), (), ())
+            columns = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(counts, pa.binary())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
-                names=["doc_id", "row_key", "n_shingles", "node"],
+                [batch.column("doc_id"), batch.column("row_key"), *columns],
+                names=["doc_id", "row_key", "n_shingles", "node", "counts"],
             )
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,33 +204,48 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
             keys = {set_id(s): group_keys(s, percent) for s in shingle_sets(part, width) if len(s)}
             if keys:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c.view(np.int64)) for c in condensed_keys(keys)], names=["key", "node"]
+                    [pa.array(c) for c in condensed_keys(keys)], names=["key", "node", "follows"]
                 )
 
-    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    schema = docs.select("doc_id", "row_key").schema.add("n_shingles", "long").add("node", "long")
-    rows = saved(spark, docs.mapInArrow(sketch, schema))
-    # The keys are many and used once, so they go straight to the shuffle.
-    candidates = components(spark, key_edges(docs.select("text").mapInArrow(keys_of, "key long, node long")))
-
-    # One text stands for each distinct set; it travels to its task as text, which is smaller than its shingles.
-    chosen = rows.groupBy("node").agg(F.min("row_key").alias("row_key"), F.max("n_shingles").alias("weight"))
-    members = saved(spark, chosen.join(candidates, "node"))
-    tasks = comparison_tasks(members, TASK_SHINGLES).drop("weight")
-    texts = docs.select("row_key", "text").join(tasks, "row_key").drop("row_key")
-
-    def verify(table: pa.Table) -> pa.Table:
-        found = []
-        table = table.sort_by([("component", "ascending"), ("left", "ascending"), ("right", "ascending"), ("node", "ascending")])
+    def compared(table: pa.Table, links_of: Callable[[pa.Table], Iterator[tuple[int, int]]]) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in ("component", "left", "right", "node")])
         group = np.column_stack([table.column(c).to_numpy() for c in ("component", "left", "right")])
         cuts = np.flatnonzero(np.concatenate([[True], (group[1:] != group[:-1]).any(axis=1), [True]]))
-        nodes, shingles = table.column("node").to_numpy(), shingle_sets(table.column("text"), width)
+        nodes, found = table.column("node").to_numpy(), []
         for a, b in zip(cuts[:-1], cuts[1:]):
-            sets = [next(shingles) for _ in range(a, b)]
-            found += [(nodes[a + i], nodes[a + j]) for i, j in linked_pairs(sets, percent)]
+            found += [(nodes[a + i], nodes[a + j]) for i, j in links_of(table.slice(a, b - a))]
         u, v = zip(*found) if found else ((), ())
         return pa.table([pa.array(u, pa.int64()), pa.array(v, pa.int64())], names=["u", "v"])
 
+    def within_bound(table: pa.Table) -> pa.Table:
+        def links_of(part: pa.Table) -> Iterator[tuple[int, int]]:
+            return linked_pairs([np.frombuffer(c, np.uint16) for c in part.column("counts").to_pylist()], percent)
+
+        return compared(table, links_of)
+
+    def verify(table: pa.Table) -> pa.Table:
+        def links_of(part: pa.Table) -> Iterator[tuple[int, int]]:
+            sets = list(shingle_sets(part.column("text"), width))
+            return linked_pairs([group_counts(s) for s in sets], percent, sets)
+
+        return compared(table, links_of)
+
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    schema = docs.select("doc_id", "row_key").schema.add("n_shingles", "long").add("node", "long").add("counts", "binary")
+    rows = saved(spark, docs.mapInArrow(sketch, schema))
+    # The keys are many and used once, so they go straight to the shuffle.
+    stars = key_stars(spark, docs.select("text").mapInArrow(keys_of, "key long, node long, follows boolean"))
+
+    # One row stands for each distinct set.  Its counts, far smaller than its text, meet those of all possible partners.
+    points = rows.where("node is not null").select("node", "counts", F.col("n_shingles").alias("weight"))
+    members = saved(spark, stars.join(points.dropDuplicates(["node"]), "node"))
+    tasks = comparison_tasks(members, TASK_COUNTED).drop("weight")
+    likely = components(spark, tasks.groupBy("task").applyInArrow(within_bound, "u long, v long"))
+
+    # Only texts within the bound of another travel, as text, which is smaller than its shingles.
+    chosen = rows.groupBy("node").agg(F.min("row_key").alias("row_key"), F.max("n_shingles").alias("weight"))
+    tasks = comparison_tasks(saved(spark, chosen.join(likely, "node")), TASK_SHINGLES).drop("weight")
+    texts = docs.select("row_key", "text").join(tasks, "row_key").drop("row_key")
     links = texts.groupBy("task").applyInArrow(verify, "u long, v long")
     groups = components(spark, links)
     by_set = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
