@@ -22,6 +22,7 @@ from tiffin.llm import hashing
 from tiffin.llm.linking import comparison_tasks, components, key_stars
 from tiffin.llm.staging import saved
 
+LEAST_PERCENT = 70
 LEAST_GROUPS = 16
 SHINGLES_PER_GROUP = 4
 FANOUT = 16
@@ -153,14 +154,13 @@ class CountTree:
 def linked_pairs(counts: list[np.ndarray], percent: int, sets: list[np.ndarray] | None = None) -> Iterator[tuple[int, int]]:
     """Pairs that may reach the threshold by their group counts or, given the sets, that do reach it.
 
-    There are as many as connect all that any such pairs connect.  Sets of about one size have equally many groups, or
-    a few times as many, which are then added up until they match.
+    There are as many as connect all that any such pairs connect.  Of two sets that may reach it, one has as many groups
+    as the other or twice as many, which are then added up in twos.
     """
     sizes, widths = np.array([c.sum() for c in counts]), np.array([len(c) for c in counts])
-    reach = 1 << (-(-100 // percent) - 1).bit_length()
     group = np.arange(len(counts))
     for width in np.unique(widths):
-        rows = np.flatnonzero((widths >= width) & (widths <= width * reach))
+        rows = np.flatnonzero((widths == width) | (widths == 2 * width))
         points = np.stack([counts[r].reshape(width, -1).sum(axis=1, dtype=np.int32) for r in rows])
         tree = CountTree(points, sizes[rows])
         for i, own in enumerate(rows):
@@ -182,8 +182,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     Returns per row of ``docs``: doc_id, row_key (hash of doc_id and text), n_shingles and component_id, the
     smallest doc_id reachable by links.  Texts without words link with nothing.  A row without
     doc_id links like any other but names no group; if no linked row has an id, component_id is null.
-    Rows that repeat a doc_id are linked each by its own text.
+    Rows that repeat a doc_id are linked each by its own text.  ``percent`` is 70 or more: less similar sets need not
+    have any group in common.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"percent is {percent}, but must be at least {LEAST_PERCENT}")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
