@@ -45,10 +45,9 @@ def simulate(folder):
         held = all(
             stored.get(r[cols[0]]) == tuple(r[c] for c in cols) for stored, cols in facts.values()
         )
-        k = (r["order_id"], r["delivery_id"], fw)
-        week, loaded = out.get(k, (r["week_number"], True))
-        out[k] = (min(week, r["week_number"]), loaded and held)
-    return sorted((k[0], k[1], w, k[2], held) for k, (w, held) in out.items())
+        k = (r["order_id"], r["delivery_id"], r["week_number"], fw)
+        out[k] = out.get(k, True) and held
+    return sorted((*k, held) for k, held in out.items())
 
 
 def test_late_week_rebuild_matches_plain_run(spark, sf001):

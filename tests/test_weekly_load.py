@@ -7,7 +7,10 @@ import re
 
 import pyarrow.parquet as pq
 
-from tiffin import jobs
+import pytest
+
+from tests.test_csv_files import write_file
+from tiffin import jobs, warehouse
 from tiffin.schemas import (
     CUSTOMER_COLUMNS,
     DELIVERY_FACT_COLUMNS,
@@ -16,6 +19,8 @@ from tiffin.schemas import (
     RESTAURANT_COLUMNS,
     STAGING_KEY,
 )
+from tiffin.session import fresh_work_dir
+from tiffin.sources.tables import Warehouse
 
 
 def rows(folder, name):
@@ -81,3 +86,60 @@ def simulate(folder, weeks):
 def test_weekly_load_matches_plain_run(spark, sf001):
     got = {r["table_name"]: r["row_count"] for r in jobs.weekly_load(spark, sf001).collect()}
     assert got == simulate(sf001, [4, 5, 6, 7, 8])
+
+
+def counts(store):
+    return {r["table_name"]: r["row_count"] for r in store.counts(warehouse.WEEKLY_TABLES).collect()}
+
+
+def conflict_rows(spark, store):
+    return [spark.read.parquet(store.path(t)).where("_outcome = 'conflict'").count() for t in warehouse.LOADED]
+
+
+def test_repeated_and_resumed_weeks_change_nothing(spark, sf001, monkeypatch):
+    base = Warehouse(spark, sf001)
+    store = warehouse.WarehouseStore(spark, fresh_work_dir(spark, "rerun"), base=base)
+    for week in (4, 5):
+        warehouse.weekly_load(store, base.order_feed, week)
+
+    def stop(*_):
+        raise InterruptedError
+
+    for step in ("append_staging", "grow_dimensions", "load_facts"):
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(warehouse, step, stop)
+            warehouse.weekly_load(store, base.order_feed, 6)
+    warehouse.weekly_load(store, base.order_feed, 6)
+    before, conflicts = counts(store), conflict_rows(spark, store)
+    assert before == simulate(sf001, [4, 5, 6])
+    for week in (4, 5, 6):
+        warehouse.weekly_load(store, base.order_feed, week)
+    assert counts(store) == before
+    assert conflict_rows(spark, store) == conflicts
+
+
+def order(week, order_id, cost, discount, status, city="Dubai", restaurant=12, email="ann@example.com"):
+    # Made-up extract row.
+    return (
+        week, 1001, "Ann Lee", "AE", email, order_id, cost, 2, discount, 77, 7000 + order_id, 5, status,
+        restaurant, "Blue Bowl", city, "1 Main St", "Marina", None, None, "Thai", None,
+    )
+
+
+def test_reports_on_a_warehouse_loaded_from_csv_files(spark, tmp_path):
+    write_file(str(tmp_path / "extract-w04-b000.csv"), [order(4, 1, 100, 10, 1), order(4, 2, 50, 0, 4)], "\n", True)
+    write_file(str(tmp_path / "extract-w05-b000.csv"), [order(5, 3, 80, 20, 2), order(5, 4, 60, 0, 1)], "\r\n", False)
+    write_file(
+        str(tmp_path / "extract-w05-b000-supplement.csv"),
+        [order(5, 3, 999, 20, 2), order(4, 5, 70, 0, 1), order(5, 6, 15, 0, 1, "Doha", 13)], "\n", False,
+    )
+    store = warehouse.WarehouseStore(spark, fresh_work_dir(spark, "csv-load"))
+    for week in (4, 5):
+        warehouse.load_csv_files(store, str(tmp_path), week)
+    weekly = {r["week_number"]: r["revenue"] for r in jobs.weekly_revenue(spark, store).collect()}
+    # Week 4: 100 - 10, the other order is cancelled and order 5 came late. Week 5: 60 + 60 + 15.
+    assert weekly == {4: 90, 5: 135}
+    cities = {r[0]: r[1] for r in jobs.city_revenue(spark, store).collect()}
+    # Master holds the late order too.
+    assert cities == {"Dubai": 90 + 60 + 60 + 70, "Doha": 15}
+    assert [tuple(r)[:2] for r in store.quarantined().collect()] == [("master", "3|12|7003|1001")]

@@ -124,15 +124,6 @@ def publish(spark, views: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def with_net_revenue(order_rows: DataFrame) -> DataFrame:
-    """Add each order row's net revenue."""
-    from tiffin.functions.rules import net_revenue
-
-    return order_rows.withColumn(
-        "net_revenue", net_revenue(F.col("order_cost"), F.col("discount"), F.col("delivery_status"))
-    )
-
-
 def register_sql(spark, folder: str) -> list[str]:
     """Register the stored tables, master and the five views for SQL, with the rule functions.
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin import schemas
+from tiffin.operators.staging import master_rows
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,15 +21,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """Lazy accessors for the tables stored under one folder."""
-
-    spark: SparkSession
-    folder: str
+class Tables:
+    """Lazy accessors for the tables that reports read, wherever they are stored."""
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        raise NotImplementedError
 
     @property
     def order_feed(self) -> DataFrame:
@@ -53,3 +50,23 @@ class Warehouse:
     @property
     def delivery_fact(self) -> DataFrame:
         return self.table("delivery_fact")
+
+    @property
+    def master(self) -> DataFrame:
+        return master_rows(self.order_feed)
+
+
+@dataclass(frozen=True)
+class Warehouse(Tables):
+    """The tables stored as ``<name>.parquet`` under one folder."""
+
+    spark: SparkSession
+    folder: str
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.folder, name)
+
+
+def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
+    """The tables of a folder, or ``source`` itself if it is a loaded warehouse."""
+    return source if isinstance(source, Tables) else Warehouse(spark, source)
