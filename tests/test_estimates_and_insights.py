@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from tiffin import jobs
+from tiffin.plans import insights
 
 
 def folder(name):
@@ -87,7 +88,8 @@ def test_demand_forecast_is_least_squares_line(spark):
         series[city][week] += n
     last = max(w for s in series.values() for w in s)
     for r in rows:
-        pts = sorted(series[r["city_name"]].items())
+        city = series[r["city_name"]]
+        pts = [(week, city.get(week, 0)) for week in range(min(city), last + 1)]
         xs, ys = [p[0] for p in pts], [p[1] for p in pts]
         n = len(xs)
         mx, my = sum(xs) / n, sum(ys) / n
@@ -98,6 +100,16 @@ def test_demand_forecast_is_least_squares_line(spark):
         assert abs(r["forecast_orders"] - round(expected, 2)) <= 0.011
 
 
+def test_city_that_stopped_ordering_is_forecast_downwards(spark):
+    # Made-up orders: Doha has 4, 2, 0 and 0 orders in weeks 1 to 4, Dubai one a week under changing spellings.
+    restaurants = spark.createDataFrame([(1, "Doha"), (2, "Dubai"), (3, "DUBAI")], "restaurant_id long, city_name string")
+    weeks = [(1, 1)] * 4 + [(1, 2)] * 2 + [(2, 1), (3, 2), (2, 3), (3, 4)]
+    orders = spark.createDataFrame(weeks, "restaurant_id long, week_number int")
+    rows = insights.weekly_demand_forecast(restaurants, orders, horizon=1).collect()
+    # Doha: mean 1.5, slope (-1.5 * 4 - 0.5 * 2) / 5 = -1.4, so week 5 would be -2.
+    assert sorted(tuple(r) for r in rows) == [("DUBAI", 5, 1.0, 0.0, 4, 1), ("Doha", 5, 0.0, -1.4, 4, 0)]
+
+
 def test_segments_follow_their_rules(spark):
     rows = jobs.customer_segments(spark, folder("sf0.01")).collect()
     assert rows and {r["segment"] for r in rows} <= {"at_risk", "unhappy", "champion", "loyal", "occasional"}

@@ -68,3 +68,12 @@ def canonical_spelling(df: DataFrame, name: str) -> DataFrame:
     joined = df.join(lookup, df[name] == lookup["_raw"], "left")
     # Null names have no lookup row and stay null.
     return joined.withColumn(name, F.col("_display")).drop("_raw", "_display")
+
+
+def with_name_group(dimension: DataFrame, name: str, group: str) -> DataFrame:
+    """Add ``group``: one plain string for all spellings of a name, null for a null name.
+
+    Facts joined to the dimension can then be grouped without collation and without
+    being shuffled by name first.
+    """
+    return canonical_spelling(dimension.withColumn(group, F.col(name)), group)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.names import canonical_spelling
+from tiffin.functions.names import with_name_group
 
 # HLL sketch size: 2^16 registers keeps every count below ~6000 exact and the
 # relative standard error near 0.4% beyond.
@@ -35,12 +35,13 @@ def approx_active_customers(restaurant_dim: DataFrame, order_fact: DataFrame) ->
 
 def approx_cost_quantiles(restaurant_dim: DataFrame, order_fact: DataFrame) -> DataFrame:
     """Orders and approximate median and 90th percentile of order cost per city."""
-    costs = order_fact.where(F.col("order_cost").isNotNull()).join(
-        restaurant_dim.select("restaurant_id", "city_name"), "restaurant_id"
-    )
-    costs = canonical_spelling(costs, "city_name")
+    restaurants = with_name_group(restaurant_dim.select("restaurant_id", "city_name"), "city_name", "_city")
+    costs = order_fact.where(F.col("order_cost").isNotNull()).join(restaurants, "restaurant_id")
     q = F.percentile_approx("order_cost", [0.5, 0.9], QUANTILE_ACCURACY)
-    return costs.groupBy("city_name").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q")).select(
+    cities = costs.groupBy("_city").agg(
+        F.min("city_name").alias("city_name"), F.count(F.lit(1)).alias("orders"), q.alias("_q")
+    )
+    return cities.select(
         "city_name",
         "orders",
         F.col("_q")[0].cast("int").alias("p50_cost"),

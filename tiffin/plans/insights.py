@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.exact import ratio
-from tiffin.functions.names import canonical_spelling, merge_spellings
+from tiffin.functions.names import canonical_spelling, with_name_group
 from tiffin.functions.rules import is_cancelled, net_revenue
 
 # Features that city and restaurant names are hashed into.
@@ -63,39 +63,39 @@ def customer_segments(order_rows: DataFrame, customer_dim: DataFrame) -> DataFra
 def weekly_demand_forecast(restaurant_dim: DataFrame, order_fact: DataFrame, horizon: int = 2) -> DataFrame:
     """Forecast each city's weekly order volume for the ``horizon`` weeks after the last week.
 
-    A least-squares line through each city's weekly order counts, from five
-    additive sums per city, so the fit is one aggregation.  Forecasts are
-    floored at zero; a city with one week of history is forecast flat.
+    A least-squares line through the city's weekly order counts, from its first week to the last
+    week of any city.  A week without orders counts as 0, so the sums over weeks follow from the
+    first and last week, and the fit is one aggregation.  Forecasts are floored at zero; a city
+    with one week of history is forecast flat.
     """
     per_restaurant = (
         order_fact.where(F.col("week_number").isNotNull())
         .groupBy("restaurant_id", "week_number")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
-    per_spelling = (
-        per_restaurant.join(restaurant_dim.select("restaurant_id", "city_name"), "restaurant_id")
-        .groupBy("city_name", "week_number")
-        .agg(F.sum("orders").alias("orders"))
+    restaurants = with_name_group(restaurant_dim.select("restaurant_id", "city_name"), "city_name", "_city")
+    rows = per_restaurant.join(restaurants, "restaurant_id")
+    last_week = rows.agg(F.max("week_number")).scalar()
+    # Weeks are counted from the last one (0, -1, ...), which keeps the sums small.
+    fit = (
+        rows.withColumn("_x", F.col("week_number") - last_week)
+        .groupBy("_city")
+        .agg(
+            F.min("city_name").alias("city_name"),
+            (1 - F.min("_x")).cast("bigint").alias("history_weeks"),
+            F.sum("orders").cast("double").alias("_sy"),
+            F.sum(F.col("_x") * F.col("orders")).cast("double").alias("_sxy"),
+            F.sum(F.when(F.col("_x") == 0, F.col("orders")).otherwise(0)).alias("last_week_orders"),
+        )
     )
-    weekly = merge_spellings(per_spelling, ["city_name"], keys=["week_number"], sums=["orders"])
-    x = F.col("week_number").cast("double")
-    y = F.col("orders").cast("double")
-    fit = weekly.groupBy("city_name").agg(
-        F.count(F.lit(1)).alias("history_weeks"),
-        F.sum(x).alias("_sx"),
-        F.sum(y).alias("_sy"),
-        F.sum(x * y).alias("_sxy"),
-        F.sum(x * x).alias("_sxx"),
-        F.max_by("orders", "week_number").alias("last_week_orders"),
-    )
-    last_week = weekly.agg(F.max("week_number")).scalar()
-    n = F.col("history_weeks")
-    denom = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
-    slope = F.when(denom != 0, (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / denom).otherwise(0.0)
-    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("_sy") - F.col("slope") * F.col("_sx")) / n)
+    n = F.col("history_weeks").cast("double")
+    mean_x = (1 - n) / 2
+    spread = n * (n * n - 1) / 12
+    slope = F.when(n > 1, (F.col("_sxy") - mean_x * F.col("_sy")) / spread).otherwise(0.0)
+    fit = fit.withColumn("slope", slope).withColumn("intercept", F.col("_sy") / n - F.col("slope") * mean_x)
     weeks = F.explode(F.sequence(last_week + 1, last_week + horizon)).alias("forecast_week")
     out = fit.select("city_name", "history_weeks", "last_week_orders", "slope", "intercept", weeks)
-    forecast = F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * F.col("forecast_week"))
+    forecast = F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * (F.col("forecast_week") - last_week))
     return out.select(
         "city_name",
         "forecast_week",
@@ -114,10 +114,8 @@ def cancellation_features(order_rows: DataFrame, restaurant_dim: DataFrame) -> D
     """
     load = order_rows.groupBy("delivery_emp_id", "week_number").agg(F.count(F.lit(1)).alias("courier_load"))
     rows = order_rows.join(load, ["delivery_emp_id", "week_number"], "left")
-    rows = rows.join(
-        restaurant_dim.select("restaurant_id", "city_name", "restaurant_rating"), "restaurant_id", "left"
-    )
-    rows = canonical_spelling(rows, "city_name")
+    restaurants = restaurant_dim.select("restaurant_id", "city_name", "restaurant_rating")
+    rows = rows.join(canonical_spelling(restaurants, "city_name"), "restaurant_id", "left")
     return rows.select(
         "order_id",
         "delivery_id",
