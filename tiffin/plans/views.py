@@ -10,7 +10,6 @@ restaurant's partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tiffin.functions.names import same_name
 
