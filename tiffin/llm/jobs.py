@@ -51,7 +51,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines of 5 words or more that repeat earlier ones at a similarity of 0.8."""
+    """Every document without the lines of 5 words or 10 letters that repeat earlier ones at a similarity of 0.8."""
     return line_dedup.without_repeated_lines(spark, _table(spark, folder, "documents"))
 
 
