@@ -185,6 +185,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     Rows that repeat a doc_id are linked each by its own text.  ``percent`` is 70 or more: less similar sets need not
     have any group in common.
     """
+    return _grouped(spark, docs, width, percent).drop("component")
+
+
+def _grouped(spark: SparkSession, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``near_duplicates`` and ``component``, which names each group even without a doc_id; null for texts without words."""
     if percent < LEAST_PERCENT:
         raise ValueError(f"percent is {percent}, but must be at least {LEAST_PERCENT}")
 
@@ -254,21 +259,28 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     by_set = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
     of_set = by_set.join(groups, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
     smallest = of_set.groupBy("component").agg(F.min("first").alias("smallest"))
-    named = of_set.join(smallest, "component").select(F.col("node").alias("of_node"), "smallest")
+    named = of_set.join(smallest, "component").select(F.col("node").alias("of_node"), "smallest", "component")
     return rows.join(named, F.col("node") == F.col("of_node"), "left").select(
         "doc_id",
         "row_key",
         "n_shingles",
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id"),
+        "component",
     )
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, the one with the smallest doc_id stays.
 
-    All columns are kept.  Rows that repeat both doc_id and text are one document and stay or go together, and so do
-    rows without a doc_id whose group has none.
+    All columns are kept.  Rows without a doc_id come last.  Of rows that repeat both doc_id and text, one stays at most.
     """
-    judged = near_duplicates(spark, docs, width, percent)
-    copies = judged.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row_key").distinct()
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text")).join(copies, "row_key", "left_anti").drop("row_key")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
+    judged = _grouped(spark, docs, width, percent).groupBy("row_key", "doc_id", "component").agg(F.count("*").alias("n"))
+    judged = saved(spark, judged.withColumn("place", place))
+    first = judged.where("component is not null").groupBy("component").agg(F.min("place").alias("first"))
+    copies = judged.join(first, "component").where("place != first").select("row_key")
+    repeated = judged.where("n > 1").select("row_key")
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    single = keyed.join(copies.union(repeated), "row_key", "left_anti").select(*docs.columns)
+    several = keyed.join(repeated.join(copies, "row_key", "left_anti"), "row_key", "left_semi")
+    return single.union(several.groupBy("row_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
