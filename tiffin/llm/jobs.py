@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import decontamination, language_id, line_dedup, lm_scoring, mixing, quality, shingle_join, substring_dedup, topk_search, toxicity
+from tiffin.llm import (
+    decontamination,
+    language_id,
+    lexical_search,
+    licence_scan,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    quality,
+    shingle_join,
+    substring_dedup,
+    topk_search,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +76,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document under the attention model and under word frequencies."""
     return lm_scoring.probability_report(spark, _table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item by its words."""
+    return lexical_search.top_documents(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named or granted in every document."""
+    return licence_scan.licence_report(_table(spark, folder, "documents"))
