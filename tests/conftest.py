@@ -19,6 +19,7 @@ def spark():
         app="tiffin-tests",
         **{
             "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": f"{work}/checkpoints",
             "spark.sql.warehouse.dir": f"{work}/warehouse",
         },

@@ -2,90 +2,39 @@
 
 from __future__ import annotations
 
-import os
-import re
-
-import pyarrow.parquet as pq
-
 import pytest
 
+from tests.plain_warehouse import files_of, load_order, loaded, rows
 from tests.test_csv_files import write_file
 from tiffin import jobs, warehouse
-from tiffin.schemas import (
-    CUSTOMER_COLUMNS,
-    DELIVERY_FACT_COLUMNS,
-    EXTRACT_NAMES,
-    ORDER_FACT_COLUMNS,
-    RESTAURANT_COLUMNS,
-    STAGING_KEY,
-)
 from tiffin.session import fresh_work_dir
 from tiffin.sources.tables import Warehouse
 
 
-def rows(folder, name):
-    return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
-
-
-def load_order(name):
-    week = int(re.search(r"-w(\d\d)", name).group(1))
-    return (week, name.replace("-supplement", ""), "-supplement" in name, name)
-
-
-def simulate(folder, weeks):
-    feed = rows(folder, "order_feed")
-    files = sorted({r["source_file"] for r in feed}, key=load_order)
-    master, quarantine = {}, set()
-    dims = {
-        "customer_dim": ({r["customer_id"]: tuple(r[c] for c in CUSTOMER_COLUMNS) for r in rows(folder, "customer_dim")}, CUSTOMER_COLUMNS),
-        "restaurant_dim": ({r["restaurant_id"]: tuple(r[c] for c in RESTAURANT_COLUMNS) for r in rows(folder, "restaurant_dim")}, RESTAURANT_COLUMNS),
-    }
-    facts = {
-        "order_fact": ({r["order_id"]: tuple(r[c] for c in ORDER_FACT_COLUMNS) for r in rows(folder, "order_fact")}, ORDER_FACT_COLUMNS),
-        "delivery_fact": ({r["delivery_id"]: tuple(r[c] for c in DELIVERY_FACT_COLUMNS) for r in rows(folder, "delivery_fact")}, DELIVERY_FACT_COLUMNS),
-    }
-    for week in weeks:
-        for name in [f for f in files if load_order(f)[0] == week]:
-            staged = {}
-            for r in sorted((r for r in feed if r["source_file"] == name), key=lambda r: r["file_row"]):
-                staged.setdefault(tuple(r[k] for k in STAGING_KEY), tuple(r[c] for c in EXTRACT_NAMES))
-            for key, value in staged.items():
-                if key not in master:
-                    master[key] = value
-                elif master[key] != value:
-                    quarantine.add(("master", key))
-        mrows = [dict(zip(EXTRACT_NAMES, v)) for v in master.values()]
-        for table, (stored, cols) in dims.items():
-            variants = {}
-            for r in mrows:
-                if r[cols[0]] not in stored:
-                    variants.setdefault(r[cols[0]], set()).add(tuple(r[c] for c in cols))
-            for key, vs in variants.items():
-                if len(vs) == 1:
-                    stored[key] = next(iter(vs))
-                else:
-                    quarantine.add((table, key))
-        for table, (stored, cols) in facts.items():
-            cands = {}
-            for r in mrows:
-                if r["week_number"] == week:
-                    cands.setdefault(r[cols[0]], set()).add(tuple(r[c] for c in cols))
-            for key, vs in cands.items():
-                if key in stored:
-                    if any(v != stored[key] for v in vs):
-                        quarantine.add((table, key))
-                elif len(vs) == 1:
-                    stored[key] = next(iter(vs))
-                else:
-                    quarantine.add((table, key))
-    counts = {"master": len(master), "quarantine": len(quarantine)}
-    counts.update({t: len(s) for t, (s, _) in {**dims, **facts}.items()})
-    return counts
-
-
 def test_weekly_load_matches_plain_run(spark, sf001):
     got = {r["table_name"]: r["row_count"] for r in jobs.weekly_load(spark, sf001).collect()}
-    assert got == simulate(sf001, [4, 5, 6, 7, 8])
+    assert got == loaded(sf001, [4, 5, 6, 7, 8]).counts()
+
+
+def test_dimension_loads_add_up(spark, sf001):
+    found = jobs.dimension_load_audit(spark, sf001, (4, 5, 6)).collect()
+    files = files_of(rows(sf001, "order_feed"))
+    expected = []
+    for week in (4, 5, 6):
+        before, after = loaded(sf001, range(4, week)), loaded(sf001, range(4, week + 1))
+        for entity in ("customer", "restaurant"):
+            held = {r[f"{entity}_id"] for f in files for r in files[f] if load_order(f)[0] == week}
+            known, stored = (w.tables[f"{entity}_dim"].keys() for w in (before, after))
+            inserted = (held & stored) - known
+            expected.append((week, entity, len(held), len(held & known), len(inserted), len(held - stored), len(stored)))
+    assert sorted(tuple(r) for r in found) == expected
+
+
+def test_an_unfinished_load_comes_first(spark, sf001):
+    store = warehouse.WarehouseStore(spark, fresh_work_dir(spark, "unfinished"))
+    store.load_number("week 4")
+    with pytest.raises(RuntimeError, match="run it again before 'week 5'"):
+        warehouse.weekly_load(store, Warehouse(spark, sf001).order_feed, 5)
 
 
 def counts(store):
@@ -111,7 +60,7 @@ def test_repeated_and_resumed_weeks_change_nothing(spark, sf001, monkeypatch):
             warehouse.weekly_load(store, base.order_feed, 6)
     warehouse.weekly_load(store, base.order_feed, 6)
     before, conflicts = counts(store), conflict_rows(spark, store)
-    assert before == simulate(sf001, [4, 5, 6])
+    assert before == loaded(sf001, [4, 5, 6]).counts()
     for week in (4, 5, 6):
         warehouse.weekly_load(store, base.order_feed, week)
     assert counts(store) == before

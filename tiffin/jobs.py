@@ -16,7 +16,7 @@ from tiffin import warehouse
 from tiffin.functions import rules
 from tiffin.operators import audits
 from tiffin.operators.staging import master_rows_by_file_week
-from tiffin.plans import estimates, insights, reports, views
+from tiffin.plans import estimates, insights, recommendations, reports, views
 from tiffin.session import fresh_work_dir
 from tiffin.sources import extract
 from tiffin.sources.tables import Tables, Warehouse, open_tables
@@ -386,7 +386,7 @@ def master_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def _dimension_load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     store = _fresh_store(spark, folder, name)
-    warehouse.load_dimension(store, name, store.base.master)
+    warehouse.load_dimension(store, name, store.base.master, store.load_number("master"))
     return store.table(name)
 
 
@@ -518,3 +518,34 @@ def courier_weekly_cancellations(spark: SparkSession, folder: str) -> DataFrame:
 def customer_weekly_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per week and how many did not order again in the next week present."""
     return reports.customer_weekly_churn(_customer_orders(open_tables(spark, folder)))
+
+
+def cuisine_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows and net revenue per single cuisine, highest first."""
+    w = open_tables(spark, folder)
+    return reports.cuisine_revenue(w.restaurant_dim, _order_rows(w))
+
+
+def weekly_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's change in net revenue by customers won, returning, spending more or less, and lost."""
+    return reports.weekly_revenue_bridge(_order_rows(open_tables(spark, folder)))
+
+
+def weekly_master_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly dashboard rows next to the net revenue of master's rows of each week."""
+    return reports.weekly_master_summary(weekly_kpi_summary(spark, folder), open_tables(spark, folder).master)
+
+
+def restaurant_recommendations(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Up to k untried restaurants (default 5) for every customer, learned from what similar customers ordered."""
+    w = open_tables(spark, folder)
+    return recommendations.restaurant_recommendations(w.order_fact, w.restaurant_dim, k)
+
+
+def dimension_load_audit(spark: SparkSession, folder: str, weeks: tuple[int, ...] = (4, 5, 6, 7, 8)) -> DataFrame:
+    """Customers and restaurants that each weekly load inserted, refused and already knew."""
+    store = _fresh_store(spark, folder, "dimension-loads")
+    for week in weeks:
+        warehouse.weekly_dimension_load(store, store.base.order_feed, week)
+    figures = ["entity", "ids", "known", "inserted", "quarantined", "dimension_rows"]
+    return store.table("dimension_loads").select(warehouse.load_week("load_name").alias("load_week"), *figures)

@@ -654,3 +654,94 @@ def customer_weekly_churn(customer_orders: DataFrame) -> DataFrame:
         churned.alias("churned"),
         ratio(churned, F.col("customers"), 4).alias("churn_share"),
     )
+
+
+def cuisine_revenue(restaurant_dim: DataFrame, order_rows: DataFrame) -> DataFrame:
+    """Order rows and revenue per single cuisine, highest revenue first.
+
+    Restaurants list their cuisines separated by commas.  An order row counts in full for each of its
+    restaurant's cuisines, once even if the list repeats one; restaurants without any form one group.  Order
+    rows are added up per restaurant before the lists are split.
+    """
+    per_restaurant = order_rows.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("order_rows"), _revenue())
+    parts = F.filter(F.transform(F.split("cuisines", ","), F.trim), lambda part: part != "")
+    listed = restaurant_dim.select("restaurant_id", F.explode_outer(parts).alias("cuisine"))
+    single = listed.groupBy("restaurant_id", name_key("cuisine").alias("_key")).agg(F.min("cuisine").alias("cuisine"))
+    per_spelling = per_restaurant.join(single, "restaurant_id").groupBy("cuisine").agg(
+        F.sum("order_rows").alias("order_rows"), F.sum("revenue").alias("revenue")
+    )
+    return merge_spellings(per_spelling, ["cuisine"], sums=["order_rows", "revenue"]).orderBy(
+        F.col("revenue").desc_nulls_last(), F.col("cuisine").asc_nulls_first()
+    )
+
+
+def weekly_revenue_bridge(order_rows: DataFrame) -> DataFrame:
+    """Each week's change in revenue, split by what customers did since the previous week present.
+
+    ``new_revenue`` comes from customers without an earlier order, ``returning_revenue`` from those who
+    skipped the previous week, ``increase`` and ``decrease`` from those who ordered in both, and ``lost_revenue`` is what
+    those who stayed away had brought.  Previous revenue plus the five gives the week's revenue.  Rows without a
+    known revenue count as 0, those without a week are left out, and those without a customer are one customer.
+
+    Each customer-week adds to its own week and to the next one, so one window over a customer's few weeks suffices.
+    """
+    value = F.coalesce(_row_revenue(), F.lit(0))
+    active = order_rows.where("week_number IS NOT NULL").groupBy("customer_id", "week_number").agg(F.sum(value).alias("own"))
+    in_order = Window.orderBy("week_number")
+    weeks = active.select("week_number").distinct().select(
+        "week_number",
+        F.lag("week_number").over(in_order).alias("previous_week"),
+        F.lead("week_number").over(in_order).alias("next_week"),
+    )
+    by_week = Window.partitionBy("customer_id").orderBy("week_number")
+    seen = active.select(
+        "*",
+        F.lag("week_number").over(by_week).alias("last_seen"),
+        F.lag("own").over(by_week).alias("last_own"),
+        F.lead("week_number").over(by_week).alias("seen_next"),
+    ).join(weeks, "week_number")
+    stayed = F.col("last_seen") == F.col("previous_week")
+    change = F.col("own") - F.col("last_own")
+    causes = {
+        "previous_revenue": F.lit(0),
+        "new_revenue": F.when(F.col("last_seen").isNull(), F.col("own")),
+        "returning_revenue": F.when(F.col("last_seen") != F.col("previous_week"), F.col("own")),
+        "increase": F.when(stayed & (change > 0), change),
+        "decrease": F.when(stayed & (change < 0), change),
+        "lost_revenue": F.lit(0),
+        "revenue": F.col("own"),
+    }
+    left = F.when(F.col("seen_next").isNull() | (F.col("seen_next") != F.col("next_week")), -F.col("own"))
+    leaving = dict.fromkeys(causes, F.lit(0)) | {"previous_revenue": F.col("own"), "lost_revenue": left}
+    here, later = (
+        F.struct(
+            F.col(week).alias("week_number"),
+            F.col(before).alias("previous_week"),
+            *[F.coalesce(amount, F.lit(0)).cast("long").alias(name) for name, amount in amounts.items()],
+        )
+        for week, before, amounts in (("week_number", "previous_week", causes), ("next_week", "week_number", leaving))
+    )
+    return (
+        seen.select(F.inline(F.array(here, later)))
+        .where("week_number IS NOT NULL AND previous_week IS NOT NULL")
+        .groupBy("week_number", "previous_week")
+        .agg(*[F.sum(name).alias(name) for name in causes])
+    )
+
+
+def weekly_master_summary(kpis: DataFrame, master: DataFrame) -> DataFrame:
+    """The weekly dashboard rows with the revenue of master's rows of each week, late ones included.
+
+    Weeks that only master holds have no orders and no other figures.
+    """
+    of_master = master.groupBy("week_number").agg(_revenue()).select(
+        F.col("week_number").alias("_week"), F.col("revenue").alias("master_revenue")
+    )
+    joined = kpis.join(of_master, F.col("week_number").eqNullSafe(F.col("_week")), "full_outer")
+    figures = [c for c in kpis.columns if c not in ("week_number", "no_of_orders")]
+    return joined.select(
+        F.coalesce("week_number", "_week").alias("week_number"),
+        F.coalesce("no_of_orders", F.lit(0)).alias("no_of_orders"),
+        *figures,
+        "master_revenue",
+    )

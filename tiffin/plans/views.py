@@ -123,26 +123,24 @@ def publish(spark, views: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def register_sql(spark, folder: str) -> list[str]:
+def register_sql(spark, source) -> list[str]:
     """Register the stored tables, master and the five views for SQL, with the rule functions.
 
-    After this, reports can be written in ``spark.sql`` against ``order_fact``,
-    ``delivery_fact``, ``customer_dim``, ``restaurant_dim``, ``order_feed``,
-    ``extract_lines``, ``master``, ``customer_orders``, ``restaurant_orders``,
-    ``order_deliveries``, ``restaurant_deliveries`` and ``city_orders``, using
-    ``net_revenue``, ``status_label`` and ``cost_band``.  Returns the names
-    registered.  Views are lazy: nothing is read until a query runs.
+    ``source`` is the folder of the stored tables or a loaded warehouse.  After this, reports can be
+    written in ``spark.sql`` against ``order_fact``, ``delivery_fact``, ``customer_dim``,
+    ``restaurant_dim``, ``master``, ``customer_orders``, ``restaurant_orders``, ``order_deliveries``,
+    ``restaurant_deliveries`` and ``city_orders``, using ``net_revenue``, ``status_label`` and ``cost_band``.
+    A folder also gives ``order_feed`` and ``extract_lines``, a warehouse ``staging`` and ``quarantine``.  Returns
+    the names registered.  Views are lazy, but a warehouse's show the rows stored at this moment: register again
+    after a load.
     """
     from tiffin.functions.rules import register_sql_functions
-    from tiffin.operators.staging import master_rows
-    from tiffin.sources.tables import Warehouse
-
-    w = Warehouse(spark, folder)
-    named = {
-        name: w.table(name)
-        for name in ("order_feed", "extract_lines", "customer_dim", "restaurant_dim", "order_fact", "delivery_fact")
-    }
-    named["master"] = master_rows(named["order_feed"])
+    from tiffin.sources.tables import Warehouse, open_tables
+
+    tables = open_tables(spark, source)
+    own = ["order_feed", "extract_lines"] if isinstance(tables, Warehouse) else ["staging", "quarantine"]
+    named = {name: tables.table(name) for name in ["customer_dim", "restaurant_dim", "order_fact", "delivery_fact", *own]}
+    named["master"] = tables.master
     named["customer_orders"] = customer_orders(named["customer_dim"], named["order_fact"])
     named["restaurant_orders"] = restaurant_orders(named["restaurant_dim"], named["order_fact"])
     named["order_deliveries"] = order_deliveries(named["order_fact"], named["delivery_fact"])
