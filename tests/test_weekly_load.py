@@ -7,6 +7,8 @@ import pytest
 from tests.plain_warehouse import files_of, load_order, loaded, rows
 from tests.test_csv_files import write_file
 from tiffin import jobs, warehouse
+from tiffin.operators import loaders
+from tiffin.schemas import ORDER_FACT_COLUMNS, ORDER_FACT_SCHEMA
 from tiffin.session import fresh_work_dir
 from tiffin.sources.tables import Warehouse
 
@@ -37,6 +39,40 @@ def test_an_unfinished_load_comes_first(spark, sf001):
         warehouse.weekly_load(store, Warehouse(spark, sf001).order_feed, 5)
 
 
+def test_buckets_keep_stored_rows_in_place(spark, sf001):
+    feed, root = Warehouse(spark, sf001).order_feed, fresh_work_dir(spark, "buckets")
+    plain = warehouse.WarehouseStore(spark, fresh_work_dir(spark, "no-buckets"))
+    for week in (4, 5):
+        # A new store object each time, as in a new session.
+        bucketed = warehouse.WarehouseStore(spark, root, buckets=4)
+        for store in (bucketed, plain):
+            warehouse.weekly_load(store, feed, week)
+    for table in ("master", "order_fact", "delivery_fact", "quarantine"):
+        assert sorted(map(str, bucketed.table(table).collect())) == sorted(map(str, plain.table(table).collect()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for store, exchanges in ((bucketed, 0), (plain, 1)):
+            rows = plain.order_fact.limit(100)
+            joined = loaders.fact_outcome(rows, store.order_fact, ORDER_FACT_COLUMNS)
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            # The stored side is the join's first input, up to the next branch of the same depth.
+            lines = plan.split("SortMergeJoin")[1].splitlines()[1:]
+            depth = lines[0].index(":-")
+            stored_side = lines[: next(i for i, line in enumerate(lines) if line[depth : depth + 2] == "+-")]
+            assert sum("Exchange" in line for line in stored_side) == exchanges
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rows_without_a_key_are_refused(spark):
+    # Made-up orders.
+    rows = [(None, 1, 1, 1, 5, 1, 0, 4), (2, 1, 1, 1, 5, 1, 0, 4)]
+    orders = spark.createDataFrame(rows, ORDER_FACT_SCHEMA)
+    found = loaders.fact_outcome(orders, orders.limit(0), ORDER_FACT_COLUMNS).collect()
+    assert {(r.order_id, r["_outcome"]) for r in found} == {(None, "conflict"), (2, "insert")}
+
+
 def counts(store):
     return {r["table_name"]: r["row_count"] for r in store.counts(warehouse.WEEKLY_TABLES).collect()}
 
