@@ -146,7 +146,8 @@ class AttentionModel:
 
     def chosen(self, tokens: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Probability of the target after each place behind the context."""
-        logits = self.hidden(tokens, CONTEXT)[0].reshape(-1, HIDDEN) @ self.w["output"]
+        # One small product per window: for a large one BLAS would start threads, which only compete with other tasks.
+        logits = (self.hidden(tokens, CONTEXT)[0] @ self.w["output"]).reshape(-1, EDGE + 1)
         logits += self.w["output_bias"]
         logits -= logits.max()
         own = logits[np.arange(len(logits)), targets.ravel()]
@@ -161,7 +162,7 @@ class AttentionModel:
         p /= targets.size
 
         def outer(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
+            return (a.transpose(0, 2, 1) @ b).sum(axis=0)
 
         g = {"output": outer(inner, p), "output_bias": p.sum(axis=(0, 1))}
         d_inner = (p @ w["output"].T) * (inner > 0)
