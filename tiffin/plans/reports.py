@@ -664,7 +664,7 @@ def cuisine_revenue(restaurant_dim: DataFrame, order_rows: DataFrame) -> DataFra
     rows are added up per restaurant before the lists are split.
     """
     per_restaurant = order_rows.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("order_rows"), _revenue())
-    parts = F.filter(F.transform(F.split("cuisines", ","), F.trim), lambda part: part != "")
+    parts = F.filter(F.transform(F.split("cuisines", ","), lambda part: F.trim(part)), lambda part: part != "")
     listed = restaurant_dim.select("restaurant_id", F.explode_outer(parts).alias("cuisine"))
     single = listed.groupBy("restaurant_id", name_key("cuisine").alias("_key")).agg(F.min("cuisine").alias("cuisine"))
     per_spelling = per_restaurant.join(single, "restaurant_id").groupBy("cuisine").agg(
