@@ -16,7 +16,7 @@ from tiffin import warehouse
 from tiffin.functions import rules
 from tiffin.operators import audits
 from tiffin.operators.staging import master_rows_by_file_week
-from tiffin.plans import estimates, insights, recommendations, reports, views
+from tiffin.plans import churn, drivers, estimates, insights, rebalancing, recommendations, reports, views
 from tiffin.session import fresh_work_dir
 from tiffin.sources import extract
 from tiffin.sources.tables import Tables, Warehouse, open_tables
@@ -542,6 +542,24 @@ def restaurant_recommendations(spark: SparkSession, folder: str, k: int = 5) ->
     return recommendations.restaurant_recommendations(w.order_fact, w.restaurant_dim, k)
 
 
+def revenue_decline_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's change in net revenue by order volume, cancellations, cost and discounts, overall and per city."""
+    w = open_tables(spark, folder)
+    return drivers.revenue_decline_drivers(_order_rows(w), w.restaurant_dim)
+
+
+def customer_churn_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's chance of not ordering in the last week, with what they did, and in the next one."""
+    w = open_tables(spark, folder)
+    return churn.customer_churn_risk(w.order_fact, w.order_feed)
+
+
+def courier_rebalancing(spark: SparkSession, folder: str, threshold: int = 150) -> DataFrame:
+    """Every order row with the courier who should take it, so that fewer have more than the threshold a week."""
+    w = open_tables(spark, folder)
+    return rebalancing.courier_rebalancing(spark, _order_rows(w), w.restaurant_dim, threshold)
+
+
 def dimension_load_audit(spark: SparkSession, folder: str, weeks: tuple[int, ...] = (4, 5, 6, 7, 8)) -> DataFrame:
     """Customers and restaurants that each weekly load inserted, refused and already knew."""
     store = _fresh_store(spark, folder, "dimension-loads")
