@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.staging import saved, small_or_shuffled
+from tiffin.llm.staging import keeping_columns, saved, small_or_shuffled
 
 _UPPER = "".join(map(chr, range(65, 91)))
 # ASCII characters that separate words: all but digits and letters.
@@ -94,12 +94,14 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, wi
     a passage), n_items (items with an occurring passage), items_sha256 (of those items' ids,
     sorted as strings and joined by commas) and contaminated.  Null texts and texts without
     words have no hits, as do all texts when the benchmark is empty.  Rows that repeat a
-    doc_id are judged each by its own text.  Other columns of either table are ignored.
+    doc_id, or have none, are judged each by its own text.  Other columns of either table are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    # Candidates are checked against the row's own text, so it does no harm if rows share a key.
+    key = F.coalesce(F.col("doc_id").try_cast("long"), F.xxhash64("text"))
+    docs = docs.select("doc_id", "text", key.alias("row"))
     found = saved(spark, passages(benchmark.select("item_id", "text"), width))
     phrases = found.select("passage").distinct().withColumn("phrase_id", F.xxhash64("passage"))
-    starts = saved(spark, phrase_starts(docs, phrases))
+    starts = saved(spark, phrase_starts(docs.select(F.col("row").alias("doc_id"), "text"), phrases))
     texts = found.groupBy("passage").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
     candidates = (
         starts.join(texts.withColumn("phrase_id", F.xxhash64("passage")), "phrase_id")
@@ -115,7 +117,7 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, wi
     )
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("matches", lambda m: m["items"]))))
     return (
-        docs.join(candidates, F.col("doc_id") == F.col("in_doc"), "left")
+        docs.join(candidates, F.col("row") == F.col("in_doc"), "left")
         .select("doc_id", words_of(F.col("text")).alias("words"), "candidates")
         .select("doc_id", F.size("words").cast("long").alias("n_words"), matches.alias("matches"))
         .select("doc_id", "n_words", F.size(hit).cast("long").alias("n_hit"), items.alias("items"))
@@ -135,7 +137,11 @@ def clean_documents(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
 
     A document whose doc_id is null is judged like any other.
     """
-    marked = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    judged = contamination(spark, marked.select(F.col("row_key").alias("doc_id"), "text"), benchmark, width)
-    leaking = judged.where("contaminated").select(F.col("doc_id").alias("row_key")).distinct()
-    return marked.join(leaking, "row_key", "left_anti").drop("row_key")
+
+    def clean(docs: DataFrame) -> DataFrame:
+        marked = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+        judged = contamination(spark, marked.select(F.col("row_key").alias("doc_id"), "text"), benchmark, width)
+        leaking = judged.where("contaminated").select(F.col("doc_id").alias("row_key")).distinct()
+        return marked.join(leaking, "row_key", "left_anti").drop("row_key")
+
+    return keeping_columns(docs, clean)

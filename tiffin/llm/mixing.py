@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.staging import saved, small_or_shuffled
+from tiffin.llm.staging import keeping_columns, saved, small_or_shuffled
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -59,10 +59,9 @@ def copies_to_take(docs: DataFrame, max_repeats: int = 3, seed: int = 17) -> Dat
     below the fraction of the rate; reruns agree.  Rows that repeat a ``doc_id`` share its
     draw.  Documents without text have size 0; a source without any words has rate 0.
 
-    Returns the columns of ``docs`` named doc_id, text, lang, source and n_chars that it has,
-    with size, source_size, target and copies.
+    Returns the columns of ``docs`` with size, source_size, target and copies, which replace columns of these names.
     """
-    kept = [c for c in ("doc_id", "text", "lang", "source", "n_chars") if c in docs.columns]
+    kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
     sized = docs.select(*kept, word_count(F.col("text")).alias("size"))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = saved(docs.sparkSession, source_targets(sizes, max_repeats).withColumnRenamed("source", "target_source"))
@@ -76,15 +75,20 @@ def copies_to_take(docs: DataFrame, max_repeats: int = 3, seed: int = 17) -> Dat
 
 
 def mixed_documents(docs: DataFrame, max_repeats: int = 3, seed: int = 17) -> DataFrame:
-    """The mix itself: every document once per copy taken, with ``copy`` numbered from 1."""
-    taken = copies_to_take(docs, max_repeats, seed).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop(
-        "size", "source_size", "target", "copies"
-    )
+    """The mix itself: every document with all its columns once per copy taken, with ``copy`` numbered from 1."""
+
+    def copied(docs: DataFrame) -> DataFrame:
+        taken = copies_to_take(docs, max_repeats, seed).where("copies > 0")
+        return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+
+    return keeping_columns(docs, copied)
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
-    """Per document: its size in words, its source's size and target, and the words taken of it."""
-    return copies_to_take(docs).select(
+    """Per document: its size in words, its source's size and target, and the words taken of it.
+
+    Null and empty texts have size 0 and add nothing.  Repeated rows count each.  An empty table gives an empty report.
+    """
+    return copies_to_take(docs.select("doc_id", "text", "source")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm import hashing
 from tiffin.llm.linking import comparison_tasks, components, key_stars
-from tiffin.llm.staging import saved
+from tiffin.llm.staging import keeping_columns, saved
 
 LEAST_PERCENT = 70
 LEAST_GROUPS = 16
@@ -274,13 +274,17 @@ def one_per_group(spark: SparkSession, docs: DataFrame, width: int = 5, percent:
 
     All columns are kept.  Rows without a doc_id come last.  Of rows that repeat both doc_id and text, one stays at most.
     """
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
-    judged = _grouped(spark, docs, width, percent).groupBy("row_key", "doc_id", "component").agg(F.count("*").alias("n"))
-    judged = saved(spark, judged.withColumn("place", place))
-    first = judged.where("component is not null").groupBy("component").agg(F.min("place").alias("first"))
-    copies = judged.join(first, "component").where("place != first").select("row_key")
-    repeated = judged.where("n > 1").select("row_key")
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    single = keyed.join(copies.union(repeated), "row_key", "left_anti").select(*docs.columns)
-    several = keyed.join(repeated.join(copies, "row_key", "left_anti"), "row_key", "left_semi")
-    return single.union(several.groupBy("row_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+
+    def thinned(docs: DataFrame) -> DataFrame:
+        place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
+        judged = _grouped(spark, docs, width, percent).groupBy("row_key", "doc_id", "component").agg(F.count("*").alias("n"))
+        judged = saved(spark, judged.withColumn("place", place))
+        first = judged.where("component is not null").groupBy("component").agg(F.min("place").alias("first"))
+        copies = judged.join(first, "component").where("place != first").select("row_key")
+        repeated = judged.where("n > 1").select("row_key")
+        keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+        single = keyed.join(copies.union(repeated), "row_key", "left_anti").select(*docs.columns)
+        several = keyed.join(repeated.join(copies, "row_key", "left_anti"), "row_key", "left_semi")
+        return single.union(several.groupBy("row_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+
+    return keeping_columns(docs, thinned)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm import hashing
 from tiffin.llm.samples import fold, labelled_sample, with_scores
+from tiffin.llm.staging import keeping_columns
 
 STEM_BYTES = (4, 5, 6)
 PATTERN_NAMES = ("shouting", "exclaiming", "symbols", "digits", "short")
@@ -211,7 +212,11 @@ def scored(
 
 def without_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not predicted toxic, with all their columns."""
-    return scored(spark, docs, labels).where("toxic_predicted = 0").drop("toxic_score", "toxic_predicted")
+
+    def harmless(docs: DataFrame) -> DataFrame:
+        return scored(spark, docs, labels).where("toxic_predicted = 0").drop("toxic_score", "toxic_predicted")
+
+    return keeping_columns(docs, harmless)
 
 
 def toxicity_report(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
