@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin import warehouse
+from tiffin import warehouse, withdrawal
 from tiffin.functions import rules
 from tiffin.operators import audits
-from tiffin.operators.staging import master_rows_by_file_week
+from tiffin.operators.staging import file_week, master_rows_by_file_week
 from tiffin.plans import churn, drivers, estimates, insights, rebalancing, recommendations, reports, views
 from tiffin.session import fresh_work_dir
 from tiffin.sources import extract
@@ -424,6 +424,23 @@ def weekly_load(spark: SparkSession, folder: str, weeks: tuple[int, ...] = (4, 5
     return store.counts(warehouse.WEEKLY_TABLES)
 
 
+def extract_file_withdrawal(
+    spark: SparkSession,
+    folder: str,
+    week: int = 7,
+    ending: str = "-supplement.csv",
+    weeks: tuple[int, ...] = (4, 5, 6, 7, 8),
+) -> DataFrame:
+    """Load weeks 4-8, withdraw a week's files by the end of their name, list the stored rows that left or entered."""
+    store = _fresh_store(spark, folder, "before-withdrawal")
+    feed = store.base.order_feed
+    for loaded in weeks:
+        warehouse.weekly_load(store, feed, loaded)
+    withdrawn = (file_week("source_file") == week) & F.col("source_file").endswith(ending)
+    root = fresh_work_dir(spark, "after-withdrawal")
+    return withdrawal.changed_rows(store, withdrawal.load_without(store, root, feed, withdrawn, list(weeks)))
+
+
 def late_week_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the weeks that late rows belong to; each late row with whether it reached the facts."""
     store = _fresh_store(spark, folder, "late-weeks")
