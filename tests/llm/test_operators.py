@@ -181,6 +181,23 @@ def test_short_lines_and_unspaced_scripts_repeat_too(spark):
     assert found == {0: texts[0], 1: "ok", 2: texts[2], 3: "", 4: "", 5: "花"}
 
 
+def test_lines_meet_at_shared_keys_if_their_sizes_are_near():
+    keys, sizes, ids = np.array([7, 7, 7, 7, 8, 9, 9]), np.array([20, 22, 60, 22, 20, 30, 31]), np.array([1, 2, 3, 2, 4, 5, 6])
+    parts = line_dedup.packed_keys(keys, sizes, ids, 3)
+    met = [line_dedup.meetings(np.frombuffer(x, np.uint64), 80) for x in parts.column("entries").to_pylist()]
+    assert sorted((u, v) for us, vs in met for u, v in zip(us.tolist(), vs.tolist())) == [(2, 1), (6, 5)]
+
+
+def test_long_lines_of_common_words_are_told_apart_by_counts():
+    random = np.random.default_rng(5)
+    size, width = 200, int(line_dedup.count_widths(np.array([200]))[0])
+    counts = np.stack([np.bincount(random.integers(0, 5000, size) % width, minlength=width) for _ in range(40)]).astype(np.uint8)
+    counts[7] = counts[3]
+    cuts, none = np.arange(41) * width, np.zeros(40, dtype=int)
+    pairs = line_dedup.likely_pairs(none, np.full(40, size), counts.ravel(), cuts, 80)
+    assert [(a.tolist(), b.tolist()) for a, b in pairs] == [([3], [7])]
+
+
 def test_lines_with_changed_words_equal_all_pairs(spark):
     pick = random.Random(4)
     # Made up for the test: lines of syllables, most of them an earlier line with words replaced, inserted or left out.
