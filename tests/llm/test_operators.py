@@ -181,6 +181,13 @@ def test_short_lines_and_unspaced_scripts_repeat_too(spark):
     assert found == {0: texts[0], 1: "ok", 2: texts[2], 3: "", 4: "", 5: "花"}
 
 
+def test_word_levels_count_all_texts(spark):
+    texts = [(" ".join(["often"] * 7 + [f"once{i}"]),) for i in range(500)] + [(None,), ("",)]
+    levels, n_words = line_dedup.word_levels(spark.createDataFrame(texts, "text string"))
+    assert n_words == 8 * 500
+    assert levels.max() == int(4 * np.log2(7 * 500) + 1)
+
+
 def test_lines_meet_at_shared_keys_if_their_sizes_are_near():
     keys, sizes, ids = np.array([7, 7, 7, 7, 8, 9, 9]), np.array([20, 22, 60, 22, 20, 30, 31]), np.array([1, 2, 3, 2, 4, 5, 6])
     parts = line_dedup.packed_keys(keys, sizes, ids, 3)
