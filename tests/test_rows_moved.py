@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tiffin import schemas
 from tiffin.operators import loaders
@@ -28,3 +29,10 @@ def test_a_null_and_a_text_that_change_places_are_a_conflict(spark, stored, expe
 def test_texts_of_stored_rows_stay_where_they_are(spark):
     rows = feed_rows(spark, {})
     assert "_s_order_id" in plan(loaders.master_outcome(rows, rows)) and "_s_address" not in plan(loaders.master_outcome(rows, rows))
+
+
+def test_facts_of_a_constant_week(spark):
+    stored = feed_rows(spark, {}).select(*schemas.ORDER_FACT_COLUMNS)
+    rows = feed_rows(spark, {"order_id": 7}, {"order_id": 8}, {"order_id": 8, "order_cost": 3})
+    found = loaders.fact_outcome(rows.withColumn("week_number", F.lit(5)), stored, schemas.ORDER_FACT_COLUMNS)
+    assert {(r["order_id"], r["week_number"], r["_outcome"]) for r in found.collect()} == {(7, 5, "insert"), (8, 5, "conflict")}
