@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tiffin import schemas
-from tiffin.operators import loaders
+from tiffin.operators import audits, loaders
 
 
 def feed_rows(spark, *changes: dict):
@@ -36,3 +36,14 @@ def test_facts_of_a_constant_week(spark):
     rows = feed_rows(spark, {"order_id": 7}, {"order_id": 8}, {"order_id": 8, "order_cost": 3})
     found = loaders.fact_outcome(rows.withColumn("week_number", F.lit(5)), stored, schemas.ORDER_FACT_COLUMNS)
     assert {(r["order_id"], r["week_number"], r["_outcome"]) for r in found.collect()} == {(7, 5, "insert"), (8, 5, "conflict")}
+
+
+def test_drift_of_both_dimensions_takes_one_pass_over_master(spark, tmp_path):
+    feed_rows(spark, {"restaurant_name": "New", "customer_name": "Ann"}).write.parquet(f"{tmp_path}/master")
+    dims = [
+        feed_rows(spark, {"restaurant_name": "Old", "customer_name": "Ann"}).select(*columns)
+        for columns in (schemas.CUSTOMER_COLUMNS, schemas.RESTAURANT_COLUMNS)
+    ]
+    drift = audits.dimension_drift(spark.read.parquet(f"{tmp_path}/master"), *dims)
+    assert [tuple(r) for r in drift.collect()] == [("restaurant", 2, "restaurant_name", "Old", "New", 1)]
+    assert plan(drift).count("parquet") == 1

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.rules import net_revenue
@@ -105,55 +105,32 @@ def referential_audit(
     )
 
 
-def _drift(master: DataFrame, stored: DataFrame, entity: str, key: str, columns: list[str]) -> DataFrame:
-    # Collapse master to one row per distinct attribute combination first.
-    per_variant = master.groupBy(key, *columns).agg(F.count(F.lit(1)).alias("_rows"))
-    joined = per_variant.join(
-        stored.select(key, *[F.col(c).alias(f"_stored_{c}") for c in columns]), key, "inner"
-    )
-    cells = joined.select(
-        key,
-        "_rows",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col(f"_stored_{c}").cast("string").alias("stored_value"),
-                        F.col(c).cast("string").alias("master_value"),
-                    )
-                    for c in columns
-                ]
-            )
-        ).alias("_cell"),
-    ).select(key, "_rows", "_cell.*")
-    differing = cells.where(~F.col("stored_value").eqNullSafe(F.col("master_value")))
-    return differing.groupBy(key, "column_name", "stored_value", "master_value").agg(
-        F.sum("_rows").alias("rows")
-    ).select(
-        F.lit(entity).alias("entity"),
-        F.col(key).alias("entity_id"),
-        "column_name",
-        "stored_value",
-        "master_value",
-        "rows",
-    )
+def _members(entity: str, columns: list[str]) -> Column:
+    """One dimension's member in a row: its id and its attributes as texts."""
+    values = F.array(*[F.col(c).cast("string") for c in columns[1:]])
+    return F.struct(F.lit(entity).alias("entity"), F.col(columns[0]).alias("entity_id"), values.alias("attributes"))
 
 
 def dimension_drift(master: DataFrame, customer_dim: DataFrame, restaurant_dim: DataFrame) -> DataFrame:
-    """Known customers and restaurants whose attributes in master differ from the stored row.
-
-    One row per entity, id, column and differing master value, with the number
-    of master rows carrying it.  Text is compared exactly; null equals null.
-    """
-    return _drift(master, customer_dim, "customer", "customer_id", CUSTOMER_COLUMNS[1:]).unionByName(
-        _drift(
-            master,
-            restaurant_dim,
-            "restaurant",
-            "restaurant_id",
-            ["restaurant_name", "city_name", "country_cd", "address", "locality", "cuisines"],
-        )
+    restaurant = ["restaurant_id", "restaurant_name", "city_name", "country_cd", "address", "locality", "cuisines"]
+    dimensions = {"customer": (customer_dim, CUSTOMER_COLUMNS), "restaurant": (restaurant_dim, restaurant)}
+    # Both members of a master row come from one pass, and equal ones collapse before anything else.
+    members = master.select(F.inline(F.array(*[_members(name, columns) for name, (_, columns) in dimensions.items()])))
+    variants = members.groupBy("entity", "entity_id", "attributes").agg(F.count(F.lit(1)).alias("_rows"))
+    stored = _union_all(
+        [
+            dim.select(_members(name, columns).alias("_member"), F.array(*map(F.lit, columns[1:])).alias("column_name"))
+            .select("_member.*", "column_name")
+            .withColumnRenamed("attributes", "stored_value")
+            for name, (dim, columns) in dimensions.items()
+        ]
+    )
+    cells = variants.withColumnRenamed("attributes", "master_value").join(stored, ["entity", "entity_id"]).select(
+        "entity", "entity_id", "_rows", F.inline(F.arrays_zip("column_name", "stored_value", "master_value"))
+    )
+    differing = cells.where(~F.col("stored_value").eqNullSafe(F.col("master_value")))
+    return differing.groupBy("entity", "entity_id", "column_name", "stored_value", "master_value").agg(
+        F.sum("_rows").alias("rows")
     )
 
 
