@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin import schemas
 from tiffin.operators import audits, loaders
+from tiffin.plans import churn
 
 
 def feed_rows(spark, *changes: dict):
@@ -47,3 +48,11 @@ def test_drift_of_both_dimensions_takes_one_pass_over_master(spark, tmp_path):
     drift = audits.dimension_drift(spark.read.parquet(f"{tmp_path}/master"), *dims)
     assert [tuple(r) for r in drift.collect()] == [("restaurant", 2, "restaurant_name", "Old", "New", 1)]
     assert plan(drift).count("parquet") == 1
+
+
+def test_churn_reads_the_orders_once(spark, tmp_path):
+    orders = [{"order_id": n, "customer_id": n % 5, "week_number": 1 + n % 3} for n in range(30)]
+    feed_rows(spark, *orders).write.parquet(f"{tmp_path}/orders")
+    rows = spark.read.parquet(f"{tmp_path}/orders")
+    risks = churn.customer_churn_risk(rows, rows)
+    assert risks.count() == 10 and not any("/orders/" in f for f in risks.inputFiles())

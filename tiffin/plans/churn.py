@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.session import checkpoint_root
+
 # What the model knows of a customer before a week, as whole numbers.
 HISTORY = ["orders", "last_orders", "active_weeks", "weeks_away", "weeks_known"]
 
@@ -100,7 +102,9 @@ def customer_churn_risk(order_fact: DataFrame, order_feed: DataFrame) -> DataFra
     The last week's chances are learned from earlier weeks only, so ``ordered`` tells how good they are; the next week's
     are learned from all weeks.  Customers appear from the week after their first order.
     """
-    known = histories(customer_weeks(order_fact, order_feed))
+    # Read by both models and both forecasts, so worked out once.
+    checkpoint_root(order_fact.sparkSession)
+    known = histories(customer_weeks(order_fact, order_feed).checkpoint())
     last, following = F.col("last_week"), F.col("last_week") + 1
     parts = [
         _with_risk(known.where(F.col("week_number") < week), known.where(F.col("week_number") == week))
