@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm import (
     decontamination,
+    hashing,
     language_id,
     line_dedup,
     lm_scoring,
@@ -228,6 +229,23 @@ def test_lines_with_changed_words_equal_all_pairs(spark):
     assert len(expected) > 100 and found == expected
 
 
+def test_unrelated_lines_of_common_words_seldom_share_keys():
+    random = np.random.default_rng(6)
+    # Made up for the test: lines of 20 to 60 words out of 300 equally common ones.
+    sizes = random.integers(20, 61, 1500)
+    words = hashing.mix(random.integers(0, 300, sizes.sum()).astype(np.uint64))
+    levels = np.full(line_dedup.COUNTERS, 50, dtype=np.uint8)
+    keys, _ = line_dedup.rare_runs(words, np.concatenate([[0], np.cumsum(sizes)]), 80, levels)
+    assert len(np.unique(keys)) > 0.99 * len(keys)
+
+
+def test_edits_that_break_all_marked_runs():
+    marked = np.array([1, 1, 0, 1, 1, 1, 0, 0, 1, 0, 0, 1], dtype=bool)
+    begins = np.array([0, 5, 7, 8, 12])
+    assert line_dedup.edits_to_break(marked, begins, 1).tolist() == [4, 1, 0, 2]
+    assert line_dedup.edits_to_break(marked, begins, 3).tolist() == [2, 1, 0, 2]
+
+
 def test_edit_distance_of_words():
     pick = random.Random(5)
     for _ in range(200):
