@@ -246,6 +246,16 @@ def test_edits_that_break_all_marked_runs():
     assert line_dedup.edits_to_break(marked, begins, 3).tolist() == [2, 1, 0, 2]
 
 
+def test_training_windows_hold_every_class_once_as_a_target():
+    random = np.random.default_rng(8)
+    sizes = np.array([1, 70, 5, 200, 32])
+    classes = random.integers(0, lm_scoring.EDGE, sizes.sum())
+    windows = lm_scoring.training_windows(classes, np.concatenate([[0], np.cumsum(sizes)]))
+    assert windows.shape[1] == lm_scoring.WINDOW + 1
+    targets = windows[:, 1:].ravel()
+    assert targets[targets != lm_scoring.EDGE].tolist() == classes.tolist()
+
+
 def test_edit_distance_of_words():
     pick = random.Random(5)
     for _ in range(200):
